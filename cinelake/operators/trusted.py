@@ -64,9 +64,9 @@ def csv_genre_dim(rows: DataFrame) -> DataFrame:
 
 def csv_genre_bridge(rows: DataFrame, dim: DataFrame) -> DataFrame:
     """``FilmeID``, ``GeneroID`` for every row and token, duplicates kept."""
-    return genre_token_rows(rows).join(dim, "genero").select(
-        F.col("id").alias("FilmeID"), F.col("ID").alias("GeneroID")
-    )
+    ids = dim.select(F.col("genero").alias("_token"), F.col("ID").alias("GeneroID"))
+    tokens = genre_token_rows(rows).select(F.col("id").alias("FilmeID"), F.col("genero").alias("_token"))
+    return tokens.join(ids, "_token").select("FilmeID", "GeneroID")
 
 
 def api_documents(detail_responses: DataFrame) -> DataFrame:
