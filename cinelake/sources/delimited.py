@@ -1,13 +1,14 @@
 """Delimited text snapshots that keep every field value exactly.
 
 Quotes are doubled (RFC 4180), outer white space is never trimmed, null is an
-empty field and empty text is a quoted empty field, so a snapshot read back by
-header equals the frame that was written.
+empty field and empty text is a quoted empty field (``""``), so a snapshot read
+back by header equals the frame that was written.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _OPTIONS = {
     "header": "true",
@@ -17,9 +18,13 @@ _OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
 }
 
+# Spark's reader turns a quoted empty field into its ``emptyValue`` and then maps
+# anything equal to ``nullValue`` to null.  Reading quoted empties as a marker that
+# cannot occur in text keeps them apart from nulls; the marker is mapped back to ''.
+_EMPTY_MARKER = "\u0000empty\u0000"
+
 
 def write_delimited(df: DataFrame, path: str, sep: str = "|") -> None:
     """Replace the snapshot folder ``path`` with ``df`` as text with a header."""
@@ -28,9 +33,11 @@ def write_delimited(df: DataFrame, path: str, sep: str = "|") -> None:
 
 def read_delimited(spark: SparkSession, path: str, columns: list[str], sep: str = "|") -> DataFrame:
     """Read a snapshot by its header, all fields as text, columns selected by name."""
-    read_opts = dict(_OPTIONS, emptyValue="", inferSchema="false", mode="PERMISSIVE")
+    read_opts = dict(_OPTIONS, emptyValue=_EMPTY_MARKER, inferSchema="false", mode="PERMISSIVE")
     df = spark.read.options(**read_opts).option("sep", sep).csv(path)
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"snapshot at {path} lacks columns {missing}")
-    return df.select(*columns)
+    return df.select(
+        *[F.when(F.col(c) == F.lit(_EMPTY_MARKER), F.lit("")).otherwise(F.col(c)).alias(c) for c in columns]
+    )
