@@ -42,6 +42,6 @@ def sql_over_refined(
 ) -> DataFrame:
     """Build and register the performer's refined tables, then run ``sql`` over them by name."""
     artist_jobs.artist_refined_build(spark, input_dir, person_id, artist, register=True)
-    lake = artist_jobs.artist_lake(spark, person_id)
+    lake = artist_jobs.artist_lake(spark, input_dir, person_id)
     params = {"min_votes": 100} if args is None and ":min_votes" in sql else (args or {})
     return run_sql(spark, sql, params, (lake, save_as) if save_as else None)

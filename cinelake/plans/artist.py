@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cinelake.operators import analyses
 from cinelake.operators import refined as refine
 from cinelake.plans.selection import DEFAULT_ARTIST, DEFAULT_PERSON_ID, artist_selection
-from cinelake.session import lake_root
+from cinelake.session import lake_for
 from cinelake.sources.lake import Lake
 
 
@@ -115,9 +115,9 @@ def filtered_dashboard(
     return analyses.filtered_dashboard(s.movies, s.movie_genres, genre_ids, released_from, released_to, min_votes)
 
 
-def artist_lake(spark: SparkSession, person_id: int = DEFAULT_PERSON_ID) -> Lake:
+def artist_lake(spark: SparkSession, input_dir: str, person_id: int = DEFAULT_PERSON_ID) -> Lake:
     """Each performer's run has its own lake root, since refined tables carry no person column."""
-    return Lake(spark, f"{lake_root(spark)}/artist-{int(person_id)}")
+    return Lake(spark, lake_for(spark, input_dir, f"artist-{int(person_id)}"))
 
 
 REFINED_TABLES = {"movies": "movies", "movie_values": "values", "genres": "genres", "movie_genres": "movie_genres"}
@@ -140,7 +140,7 @@ def artist_refined_build(
     count is stored as refined table ``reconciliation``.
     """
     s = artist_selection(spark, input_dir, person_id, artist)
-    lake = artist_lake(spark, person_id)
+    lake = artist_lake(spark, input_dir, person_id)
     lake.write(s.csv_movies, "trusted", "csv_movies")
     lake.write(s.api_movies, "trusted", "api_movies", partition_by=["ingest_date"])
     # The refined rows are computed once from the written trusted tables.

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +11,13 @@ from cinelake.operators import refined as refine
 from cinelake.operators.ranking import top_k, top_k_per_group
 from cinelake.plans import upsert
 from cinelake.plans.selection import catalogue_selection
-from cinelake.session import lake_root
+from cinelake.session import lake_for
 from cinelake.sources import tables
 from cinelake.sources.lake import Lake
 
 
-def catalogue_lake(spark: SparkSession) -> Lake:
-    return Lake(spark, f"{lake_root(spark)}/catalogue")
+def catalogue_lake(spark: SparkSession, input_dir: str) -> Lake:
+    return Lake(spark, lake_for(spark, input_dir, "catalogue"))
 
 
 def catalogue_refined_build(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -28,7 +26,7 @@ def catalogue_refined_build(spark: SparkSession, input_dir: str) -> DataFrame:
     Each rerun replaces the four tables; the refined films are returned read back.
     """
     s = catalogue_selection(spark, input_dir)
-    lake = catalogue_lake(spark)
+    lake = catalogue_lake(spark, input_dir)
     kept = lake.write(s.kept, "refined", "kept_rows")
     lake.write(refine.refined_movies(kept), "refined", "movies")
     lake.write(refine.refined_values(kept), "refined", "movie_values")
@@ -129,8 +127,7 @@ def approx_distinct_artists_per_genre(spark: SparkSession, input_dir: str) -> Da
 
 
 def _upsert_root(spark: SparkSession, input_dir: str) -> str:
-    tag = hashlib.sha1(input_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{lake_root(spark)}/upsert/movies-{tag}"
+    return lake_for(spark, input_dir, "catalogue") + "/refined/upsert_movies"
 
 
 def upsert_refined_movies(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Raw → trusted jobs and the zone catalog.
 
-The shared zones live under ``<lake root>/zones``: trusted export tables of one
+The shared zones live under ``<lake root>/<input>/zones``: trusted export tables of one
 performer name and trusted API tables of every accepted detail document.
 """
 
@@ -15,13 +15,13 @@ from cinelake.operators import quality, trusted
 from cinelake.operators.credits import cast_ids
 from cinelake.plans import artist as artist_jobs
 from cinelake.plans.selection import DEFAULT_ARTIST, DEFAULT_PERSON_ID
-from cinelake.session import lake_root
+from cinelake.session import lake_for
 from cinelake.sources import responses, tables
 from cinelake.sources.lake import Lake, row_counts
 
 
-def zones_lake(spark: SparkSession) -> Lake:
-    return Lake(spark, f"{lake_root(spark)}/zones")
+def zones_lake(spark: SparkSession, input_dir: str) -> Lake:
+    return Lake(spark, lake_for(spark, input_dir, "zones"))
 
 
 def split_fetch_failures(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def csv_to_trusted(spark: SparkSession, input_dir: str, artist: str = DEFAULT_AR
     Each rerun replaces the three tables.  The dimension is written first and the
     bridge joins the stored dimension, so the numbering is computed once.
     """
-    lake = zones_lake(spark)
+    lake = zones_lake(spark, input_dir)
     rows = trusted.artist_rows(tables.film_export(spark, input_dir), artist)
     lake.write(trusted.csv_movies(rows), "trusted", "csv_movies")
     dim = lake.write(trusted.csv_genre_dim(rows), "trusted", "csv_genres")
@@ -95,7 +95,7 @@ def api_details_to_trusted(spark: SparkSession, input_dir: str) -> DataFrame:
     once and checkpointed, and the three tables are derived from that copy.
     Rerunning replaces only the ingest dates present in the input.
     """
-    lake = zones_lake(spark)
+    lake = zones_lake(spark, input_dir)
     released = trusted.released_rows(tables.detail_responses(spark, input_dir)).drop("movie_id")
     released = released.checkpoint(eager=True)
     lake.write(trusted.api_movies(released), "trusted", "api_movies", partition_by=["ingest_date"])
@@ -115,7 +115,7 @@ def quarantine_bad_csv_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     One write splits the export into trusted ``csv_rows/row_status=clean`` and
     ``csv_rows/row_status=quarantined``; the quarantined part is returned.
     """
-    lake = zones_lake(spark)
+    lake = zones_lake(spark, input_dir)
     checked = quality.with_reasons(tables.film_export(spark, input_dir)).withColumn(
         "row_status", F.when(F.size("reasons") > 0, F.lit("quarantined")).otherwise(F.lit("clean"))
     )
@@ -138,11 +138,11 @@ def register_zone_catalog(
     Counts are read through the catalog names in a new session, so they show what
     any later session sees; dated partitions are discovered on registration.
     """
-    zones = zones_lake(spark)
+    zones = zones_lake(spark, input_dir)
     csv_to_trusted(spark, input_dir, artist)
     api_details_to_trusted(spark, input_dir)
     artist_jobs.artist_refined_build(spark, input_dir, person_id, artist, register=False)
-    refined = artist_jobs.artist_lake(spark, person_id)
+    refined = artist_jobs.artist_lake(spark, input_dir, person_id)
     for name in ZONE_TRUSTED:
         zones.register("trusted", name, "trusted", name)
     for name in artist_jobs.REFINED_TABLES:

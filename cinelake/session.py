@@ -57,6 +57,25 @@ def lake_root(spark: SparkSession) -> str:
     return checkpoint_root(spark) + "/cinelake-lake"
 
 
+def input_tag(input_dir: str) -> str:
+    """Stable folder name for one input drop: its base name and a short hash of its path."""
+    import hashlib
+    import os
+
+    path = input_dir.rstrip("/")
+    digest = hashlib.sha1(path.encode("utf-8")).hexdigest()[:10]
+    return f"{os.path.basename(path) or 'input'}-{digest}"
+
+
+def lake_for(spark: SparkSession, input_dir: str, scope: str) -> str:
+    """Lake folder of one scope (zones, catalogue, a performer) built from one input drop.
+
+    Reruns over the same input replace their own tables; different inputs never
+    share a table.
+    """
+    return f"{lake_root(spark)}/{input_tag(input_dir)}/{scope}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder under the shared checkpoint area."""
     return f"{checkpoint_root(spark)}/cinelake-scratch/{purpose}-{uuid.uuid4().hex}"
