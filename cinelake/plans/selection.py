@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.operators import refined, trusted
 from cinelake.operators.credits import cast_ids
+from cinelake.session import checkpoint_root
 from cinelake.sources import tables
 
 DEFAULT_PERSON_ID = 424242
@@ -22,11 +23,22 @@ DEFAULT_ARTIST = "Liora Vantessa"
 
 @dataclass
 class Selection:
-    """Trusted inputs and refined tables of one run; every attribute is a lazy DataFrame."""
+    """Trusted inputs and refined tables of one run; every attribute is a lazy DataFrame.
 
-    released: DataFrame  # kept API responses with genres (trusted API rows)
+    The kept API rows feed the films, the genre dimension and the bridge.  They
+    are parsed from JSON once and checkpointed to the shared checkpoint folder, so
+    the three consumers read that copy instead of scanning and parsing the
+    response bodies three times.
+    """
+
+    parsed: DataFrame  # kept API responses with genres, before materialisation
     export_rows: DataFrame  # export rows of the run, all text
 
+    @cached_property
+    def released(self) -> DataFrame:
+        checkpoint_root(self.parsed.sparkSession)
+        return self.parsed.checkpoint(eager=True)
+
     @cached_property
     def csv_movies(self) -> DataFrame:
         return trusted.csv_movies(self.export_rows)
@@ -76,7 +88,7 @@ def artist_selection(
     film_ids = cast_ids(persons).select("movie_id").distinct()
     details = tables.detail_responses(spark, input_dir).join(film_ids, "movie_id", "left_semi")
     return Selection(
-        released=trusted.released_rows(details),
+        parsed=trusted.released_rows(details),
         export_rows=trusted.artist_rows(tables.film_export(spark, input_dir), artist),
     )
 
@@ -84,6 +96,6 @@ def artist_selection(
 def catalogue_selection(spark: SparkSession, input_dir: str) -> Selection:
     """Every accepted detail document and every export row."""
     return Selection(
-        released=trusted.released_rows(tables.detail_responses(spark, input_dir)),
+        parsed=trusted.released_rows(tables.detail_responses(spark, input_dir)),
         export_rows=tables.film_export(spark, input_dir),
     )
