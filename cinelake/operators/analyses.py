@@ -109,3 +109,19 @@ def filtered_dashboard(
         chosen = movie_genres.where(F.col("genero_id").isin(list(genre_ids))).select("imdb_id")
         out = out.join(chosen, "imdb_id", "left_semi")
     return out.select("imdb_id", "original_title", "popularity", "vote_count", "vote_average", "release_date")
+
+
+def timeline(movies: DataFrame, values: DataFrame) -> DataFrame:
+    """Per release year (films without a date left out): films, mean rating and popularity, budget and revenue totals."""
+    return (
+        movies.where(F.col("release_date").isNotNull())
+        .join(values, "imdb_id", "left")
+        .groupBy(F.year("release_date").alias("release_year"))
+        .agg(
+            F.count(F.lit(1)).alias("n_movies"),
+            F.avg("vote_average").alias("avg_rating"),
+            F.avg("popularity").alias("avg_popularity"),
+            F.sum("budget").cast("bigint").alias("total_budget"),
+            F.sum("revenue").cast("bigint").alias("total_revenue"),
+        )
+    )

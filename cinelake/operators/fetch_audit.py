@@ -144,3 +144,35 @@ def genre_name_conflicts(detail_responses: DataFrame) -> DataFrame:
         F.transform("entries", lambda e: e.getField("name")).alias("names"),
         F.transform("entries", lambda e: e.getField("n_films")).alias("n_films_per_name"),
     )
+
+
+def refetch_plan(cast: DataFrame, detail_responses: DataFrame, max_age_days: int = 30) -> DataFrame:
+    """Film ids whose details should be requested (again), with the reason.
+
+    Candidates are every credited film id and every requested film id.  An id is
+    due when it was never requested, never accepted, or its latest accepted
+    document was fetched more than ``max_age_days`` before the newest fetch in the
+    table.  That reference time comes from the data (one scalar), so reruns agree.
+    """
+    as_of = detail_responses.agg(F.max("fetched_at")).first()[0]
+    stats = classify(detail_responses).groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.max(F.when(F.col("accepted"), F.col("fetched_at"))).alias("last_accepted_at"),
+    )
+    ids = cast.select("movie_id").union(detail_responses.select("movie_id")).distinct()
+    reason = F.when(F.col("n_requests").isNull(), F.lit("never_requested")).when(
+        F.col("last_accepted_at").isNull(), F.lit("never_accepted")
+    )
+    if as_of is not None:
+        cutoff = F.lit(as_of) - F.make_dt_interval(days=F.lit(max_age_days))
+        reason = reason.when(F.col("last_accepted_at") < cutoff, F.lit("stale"))
+    return (
+        ids.join(stats, "movie_id", "left")
+        .select(
+            "movie_id",
+            reason.alias("reason"),
+            F.coalesce(F.col("n_requests"), F.lit(0)).cast("bigint").alias("n_requests"),
+            "last_accepted_at",
+        )
+        .where(F.col("reason").isNotNull())
+    )

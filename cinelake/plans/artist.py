@@ -115,6 +115,13 @@ def filtered_dashboard(
     return analyses.filtered_dashboard(s.movies, s.movie_genres, genre_ids, released_from, released_to, min_votes)
 
 
+def performer_timeline(spark: SparkSession, input_dir: str, person_id: int = DEFAULT_PERSON_ID,
+                       artist: str = DEFAULT_ARTIST) -> DataFrame:
+    """The performer's films per release year: count, mean rating and popularity, money totals."""
+    s = artist_selection(spark, input_dir, person_id, artist)
+    return analyses.timeline(s.movies, s.values)
+
+
 def artist_lake(spark: SparkSession, input_dir: str, person_id: int = DEFAULT_PERSON_ID) -> Lake:
     """Each performer's run has its own lake root, since refined tables carry no person column."""
     return Lake(spark, lake_for(spark, input_dir, f"artist-{int(person_id)}"))

@@ -69,3 +69,9 @@ def person_popularity_all(spark: SparkSession, input_dir: str) -> DataFrame:
 def genre_name_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """API genre ids carrying more than one name across accepted documents."""
     return fetch_audit.genre_name_conflicts(tables.detail_responses(spark, input_dir))
+
+
+def refetch_plan(spark: SparkSession, input_dir: str, max_age_days: int = 30) -> DataFrame:
+    """Film ids due for a detail request: never requested, never accepted, or stale."""
+    cast = cast_ids(tables.person_credit_responses(spark, input_dir))
+    return fetch_audit.refetch_plan(cast, tables.detail_responses(spark, input_dir), max_age_days)

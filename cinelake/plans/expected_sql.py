@@ -411,6 +411,27 @@ SELECT page, position, m.id AS movie_id, m.title, m.original_title, m.release_da
        m.vote_average FROM items"""
 
 
+PERFORMER_TIMELINE_SQL = ARTIST_MODEL + """
+SELECT CAST(year(m.release_date) AS INTEGER) AS release_year, count(*) AS n_movies, avg(m.vote_average) AS avg_rating,
+       avg(m.popularity) AS avg_popularity, CAST(sum(v.budget) AS BIGINT) AS total_budget,
+       CAST(sum(v.revenue) AS BIGINT) AS total_revenue
+FROM movies m LEFT JOIN movie_values v USING (imdb_id) WHERE m.release_date IS NOT NULL GROUP BY 1"""
+
+REFETCH_PLAN_SQL = f"""WITH {CAST_CTES},
+det AS (SELECT movie_id, fetched_at, {REASON} AS reason FROM movie_detail_responses),
+stats AS (SELECT movie_id, count(*) AS n_requests, max(fetched_at) FILTER (WHERE reason = 'ok') AS last_accepted_at
+          FROM det GROUP BY movie_id),
+ids AS (SELECT e.id AS movie_id FROM cast_ids UNION SELECT movie_id FROM movie_detail_responses),
+as_of AS (SELECT max(fetched_at) AS t FROM movie_detail_responses)
+SELECT * FROM (
+  SELECT i.movie_id,
+         CASE WHEN s.n_requests IS NULL THEN 'never_requested'
+              WHEN s.last_accepted_at IS NULL THEN 'never_accepted'
+              WHEN s.last_accepted_at < (SELECT t FROM as_of) - INTERVAL 30 DAY THEN 'stale' END AS reason,
+         coalesce(s.n_requests, 0) AS n_requests, s.last_accepted_at
+  FROM ids i LEFT JOIN stats s USING (movie_id))
+WHERE reason IS NOT NULL"""
+
 # Query name → expected-result SQL.
 EXPECTED_SQL = {
     "split_fetch_failures": SPLIT_FETCH_FAILURES_SQL,
@@ -466,4 +487,6 @@ EXPECTED_SQL = {
     "land_series_csv_snapshot": LAND_SERIES_CSV_SNAPSHOT_SQL,
     "land_api_responses_raw": LAND_API_RESPONSES_RAW_SQL,
     "top_rated_listing": TOP_RATED_LISTING_SQL,
+    "performer_timeline": PERFORMER_TIMELINE_SQL,
+    "refetch_plan": REFETCH_PLAN_SQL,
 }

@@ -47,6 +47,10 @@ class Lake:
     def read(self, zone: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(zone, table))
 
+    def read_date(self, zone: str, table: str, day: dt.date, column: str = "ingest_date") -> DataFrame:
+        """One dated snapshot of a partitioned table; the date filter prunes partitions at planning."""
+        return self.read(zone, table).where(F.col(column) == F.lit(day))
+
     def register(self, database: str, name: str, zone: str, table: str) -> str:
         """Register an external Parquet table and discover its partitions; returns the qualified name."""
         qualified = f"{database}.{name}"

@@ -34,3 +34,18 @@ def test_refined_model_runs_without_python(spark, data_root):
     df = artist.dashboard_dataset(spark, os.path.join(data_root, "sf0.001"))
     text = plan_text(df)
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
+
+
+def test_dated_snapshot_read_prunes_partitions(spark, data_root):
+    import datetime as dt
+
+    folder = os.path.join(data_root, "sf0.001")
+    trusted_zone.api_details_to_trusted(spark, folder)
+    lake = trusted_zone.zones_lake(spark, folder)
+    day = lake.read("trusted", "api_movies").select("ingest_date").first()[0]
+    one_day = lake.read_date("trusted", "api_movies", day)
+    text = plan_text(one_day)
+    assert "PartitionFilters: [isnotnull(ingest_date" in text and str(day) in text
+    assert one_day.where(f"ingest_date <> DATE'{day}'").count() == 0
+    assert one_day.count() == lake.read("trusted", "api_movies").where(f"ingest_date = DATE'{day}'").count()
+    assert isinstance(day, dt.date)
