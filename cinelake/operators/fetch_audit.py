@@ -89,7 +89,9 @@ def detail_request_stats(detail_responses: DataFrame) -> DataFrame:
 
 def unresolved_cast_ids(cast: DataFrame, detail_responses: DataFrame) -> DataFrame:
     """Credited film ids without any accepted detail response, with how they were last answered."""
-    credited = cast.groupBy("movie_id").agg(F.count_distinct("person_id").alias("n_persons"))
+    credited = cast.where(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(
+        F.count_distinct("person_id").alias("n_persons")
+    )
     stats = detail_request_stats(detail_responses)
     return (
         credited.join(stats, "movie_id", "left")
@@ -105,7 +107,7 @@ def unresolved_cast_ids(cast: DataFrame, detail_responses: DataFrame) -> DataFra
 
 def person_popularity(cast: DataFrame, latest_details: DataFrame) -> DataFrame:
     """Per person: distinct cast ids, ids with a document, released ones, and their popularity summary."""
-    ids = cast.select("person_id", "movie_id").distinct()
+    ids = cast.where(F.col("movie_id").isNotNull()).select("person_id", "movie_id").distinct()
     docs = latest_details.select(
         "movie_id", F.lit(True).alias("_found"), (F.col("status") == "Released").alias("_released"), "popularity"
     )
@@ -159,7 +161,7 @@ def refetch_plan(cast: DataFrame, detail_responses: DataFrame, max_age_days: int
         F.count(F.lit(1)).alias("n_requests"),
         F.max(F.when(F.col("accepted"), F.col("fetched_at"))).alias("last_accepted_at"),
     )
-    ids = cast.select("movie_id").union(detail_responses.select("movie_id")).distinct()
+    ids = cast.select("movie_id").union(detail_responses.select("movie_id")).where(F.col("movie_id").isNotNull()).distinct()
     reason = F.when(F.col("n_requests").isNull(), F.lit("never_requested")).when(
         F.col("last_accepted_at").isNull(), F.lit("never_accepted")
     )

@@ -354,7 +354,7 @@ FROM ordered f JOIN ordered l ON l.movie_id = f.movie_id AND l.last_rank = 1
 WHERE f.first_rank = 1 AND f.fetched_at <> l.fetched_at"""
 
 UNRESOLVED_CAST_IDS_SQL = f"""WITH {CAST_CTES},
-credited AS (SELECT e.id AS movie_id, count(DISTINCT person_id) AS n_persons FROM cast_ids GROUP BY 1),
+credited AS (SELECT e.id AS movie_id, count(DISTINCT person_id) AS n_persons FROM cast_ids WHERE e.id IS NOT NULL GROUP BY 1),
 req AS (
   SELECT movie_id, count(*) AS n_requests, bool_or(reason = 'ok') AS any_ok,
          arg_max(reason, (fetched_at, reason)) AS last_reason
@@ -367,7 +367,7 @@ PERSON_POPULARITY_ALL_SQL = f"""WITH {DETAIL_CTES},
 latest AS (
   SELECT movie_id, status, popularity FROM doc
   QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY fetched_at DESC, body DESC) = 1),
-ids AS (SELECT DISTINCT person_id, e.id AS movie_id FROM cast_ids)
+ids AS (SELECT DISTINCT person_id, e.id AS movie_id FROM cast_ids WHERE e.id IS NOT NULL)
 SELECT person_id, count(*) AS n_cast, count(l.movie_id) AS n_found,
        count(*) FILTER (WHERE l.status = 'Released') AS n_released,
        sum(CASE WHEN l.status = 'Released' THEN l.popularity END) AS total_popularity,
@@ -421,7 +421,7 @@ REFETCH_PLAN_SQL = f"""WITH {CAST_CTES},
 det AS (SELECT movie_id, fetched_at, {REASON} AS reason FROM movie_detail_responses),
 stats AS (SELECT movie_id, count(*) AS n_requests, max(fetched_at) FILTER (WHERE reason = 'ok') AS last_accepted_at
           FROM det GROUP BY movie_id),
-ids AS (SELECT e.id AS movie_id FROM cast_ids UNION SELECT movie_id FROM movie_detail_responses),
+ids AS (SELECT e.id AS movie_id FROM cast_ids WHERE e.id IS NOT NULL UNION SELECT movie_id FROM movie_detail_responses),
 as_of AS (SELECT max(fetched_at) AS t FROM movie_detail_responses)
 SELECT * FROM (
   SELECT i.movie_id,
