@@ -33,7 +33,7 @@ def reconciliation_status(spark: SparkSession, input_dir: str, person_id: int =
 
 def merge_sources(spark: SparkSession, input_dir: str, person_id: int = DEFAULT_PERSON_ID, artist: str = DEFAULT_ARTIST) -> DataFrame:
     """API rows of the run followed by the export-only rows, matched by column name."""
-    return artist_selection(spark, input_dir, person_id, artist).merged
+    return artist_selection(spark, input_dir, person_id, artist, share=True).merged
 
 
 def refined_movies(spark: SparkSession, input_dir: str, person_id: int = DEFAULT_PERSON_ID, artist: str = DEFAULT_ARTIST) -> DataFrame:
@@ -82,7 +82,7 @@ def most_recent_movies(spark: SparkSession, input_dir: str, k: int = 10,
 
 def main_genres(spark: SparkSession, input_dir: str, person_id: int = DEFAULT_PERSON_ID, artist: str = DEFAULT_ARTIST) -> DataFrame:
     """Number of the performer's refined films in each API genre."""
-    s = artist_selection(spark, input_dir, person_id, artist)
+    s = artist_selection(spark, input_dir, person_id, artist, share=True)
     return analyses.main_genres(s.movie_genres, s.genres)
 
 
@@ -92,12 +92,12 @@ def artist_popularity(spark: SparkSession, input_dir: str, person_id: int = DEFA
 
 
 def genre_average_rating(spark: SparkSession, input_dir: str, person_id: int = DEFAULT_PERSON_ID, artist: str = DEFAULT_ARTIST) -> DataFrame:
-    s = artist_selection(spark, input_dir, person_id, artist)
+    s = artist_selection(spark, input_dir, person_id, artist, share=True)
     return analyses.genre_average_rating(s.movies, s.movie_genres, s.genres)
 
 
 def dashboard_dataset(spark: SparkSession, input_dir: str, person_id: int = DEFAULT_PERSON_ID, artist: str = DEFAULT_ARTIST) -> DataFrame:
-    s = artist_selection(spark, input_dir, person_id, artist)
+    s = artist_selection(spark, input_dir, person_id, artist, share=True)
     return analyses.dashboard_dataset(s.movies, s.values, s.genres, s.movie_genres)
 
 
@@ -111,14 +111,14 @@ def filtered_dashboard(
     person_id: int = DEFAULT_PERSON_ID,
     artist: str = DEFAULT_ARTIST,
 ) -> DataFrame:
-    s = artist_selection(spark, input_dir, person_id, artist)
+    s = artist_selection(spark, input_dir, person_id, artist, share=True)
     return analyses.filtered_dashboard(s.movies, s.movie_genres, genre_ids, released_from, released_to, min_votes)
 
 
 def performer_timeline(spark: SparkSession, input_dir: str, person_id: int = DEFAULT_PERSON_ID,
                        artist: str = DEFAULT_ARTIST) -> DataFrame:
     """The performer's films per release year: count, mean rating and popularity, money totals."""
-    s = artist_selection(spark, input_dir, person_id, artist)
+    s = artist_selection(spark, input_dir, person_id, artist, share=True)
     return analyses.timeline(s.movies, s.values)
 
 
@@ -146,7 +146,7 @@ def artist_refined_build(
     ``refined``, and returns the refined films read back.  The reconciliation
     count is stored as refined table ``reconciliation``.
     """
-    s = artist_selection(spark, input_dir, person_id, artist)
+    s = artist_selection(spark, input_dir, person_id, artist, share=True)
     lake = artist_lake(spark, input_dir, person_id)
     lake.write(s.csv_movies, "trusted", "csv_movies")
     lake.write(s.api_movies, "trusted", "api_movies", partition_by=["ingest_date"])

@@ -25,7 +25,7 @@ def catalogue_refined_build(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Each rerun replaces the four tables; the refined films are returned read back.
     """
-    s = catalogue_selection(spark, input_dir)
+    s = catalogue_selection(spark, input_dir, share=True)
     lake = catalogue_lake(spark, input_dir)
     kept = lake.write(s.kept, "refined", "kept_rows")
     lake.write(refine.refined_movies(kept), "refined", "movies")
@@ -37,13 +37,13 @@ def catalogue_refined_build(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def catalogue_genre_average_rating(spark: SparkSession, input_dir: str) -> DataFrame:
     """Distinct films and mean refined rating per API genre over the whole catalogue."""
-    s = catalogue_selection(spark, input_dir)
+    s = catalogue_selection(spark, input_dir, share=True)
     return analyses.genre_average_rating(s.movies, s.movie_genres, s.genres)
 
 
 def genre_rating_by_release_year(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per API genre and release year: distinct films and their mean rating."""
-    s = catalogue_selection(spark, input_dir)
+    s = catalogue_selection(spark, input_dir, share=True)
     dated = s.movies.where(F.col("release_date").isNotNull()).select(
         "imdb_id", F.year("release_date").alias("release_year"), "vote_average"
     )
@@ -56,7 +56,7 @@ def genre_rating_by_release_year(spark: SparkSession, input_dir: str) -> DataFra
 
 def genre_revenue_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per API genre: films, exact revenue and budget totals, and films with revenue."""
-    s = catalogue_selection(spark, input_dir)
+    s = catalogue_selection(spark, input_dir, share=True)
     return (
         s.movie_genres.join(s.values, "imdb_id")
         .groupBy("genero_id")
@@ -130,13 +130,14 @@ def _upsert_root(spark: SparkSession, input_dir: str) -> str:
     return lake_for(spark, input_dir, "catalogue") + "/refined/upsert_movies"
 
 
-def upsert_refined_movies(spark: SparkSession, input_dir: str) -> DataFrame:
+def upsert_refined_movies(spark: SparkSession, input_dir: str, released: DataFrame | None = None) -> DataFrame:
     """Merge every ingest date of the detail responses into the incremental refined film table.
 
     Dates already merged by an earlier run are skipped; re-merging would not
     change the table either.  Returns the final table.
     """
-    released = catalogue_selection(spark, input_dir).released
+    if released is None:
+        released = catalogue_selection(spark, input_dir).released
     table = upsert.merge_dates(spark, released, _upsert_root(spark, input_dir))
     return upsert.final_table(table)
 
@@ -160,8 +161,10 @@ def source_rating_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def approx_popularity_quantiles_per_genre(spark: SparkSession, input_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of film popularity per API genre (mergeable summaries)."""
-    films = upsert_refined_movies(spark, input_dir).where(F.col("popularity").isNotNull()).select("imdb_id", "popularity")
-    pairs = catalogue_selection(spark, input_dir).movie_genres
+    s = catalogue_selection(spark, input_dir, share=True)
+    films = upsert_refined_movies(spark, input_dir, s.released).where(F.col("popularity").isNotNull()).select(
+        "imdb_id", "popularity")
+    pairs = s.movie_genres
     return (
         pairs.join(films, "imdb_id")
         .groupBy("genero_id")

@@ -25,17 +25,21 @@ DEFAULT_ARTIST = "Liora Vantessa"
 class Selection:
     """Trusted inputs and refined tables of one run; every attribute is a lazy DataFrame.
 
-    The kept API rows feed the films, the genre dimension and the bridge.  They
-    are parsed from JSON once and checkpointed to the shared checkpoint folder, so
-    the three consumers read that copy instead of scanning and parsing the
-    response bodies three times.
+    The kept API rows feed the films, the genre dimension and the bridge.  A job
+    that uses more than one of them sets ``share``: the rows are then parsed from
+    JSON once and checkpointed to the shared checkpoint folder, and every consumer
+    reads that copy instead of scanning and parsing the response bodies again.  A
+    job with a single consumer reads the bodies directly and writes nothing.
     """
 
-    parsed: DataFrame  # kept API responses with genres, before materialisation
+    parsed: DataFrame  # kept API responses with genres, straight from the bodies
     export_rows: DataFrame  # export rows of the run, all text
+    share: bool = False
 
     @cached_property
     def released(self) -> DataFrame:
+        if not self.share:
+            return self.parsed
         checkpoint_root(self.parsed.sparkSession)
         return self.parsed.checkpoint(eager=True)
 
@@ -81,7 +85,8 @@ class Selection:
 
 
 def artist_selection(
-    spark: SparkSession, input_dir: str, person_id: int = DEFAULT_PERSON_ID, artist: str = DEFAULT_ARTIST
+    spark: SparkSession, input_dir: str, person_id: int = DEFAULT_PERSON_ID, artist: str = DEFAULT_ARTIST,
+    share: bool = False,
 ) -> Selection:
     """The performer's films: details of the person's cast ids, and export rows of the name."""
     persons = tables.person_credit_responses(spark, input_dir).where(f"person_id = {int(person_id)}")
@@ -90,12 +95,14 @@ def artist_selection(
     return Selection(
         parsed=trusted.released_rows(details),
         export_rows=trusted.artist_rows(tables.film_export(spark, input_dir), artist),
+        share=share,
     )
 
 
-def catalogue_selection(spark: SparkSession, input_dir: str) -> Selection:
+def catalogue_selection(spark: SparkSession, input_dir: str, share: bool = False) -> Selection:
     """Every accepted detail document and every export row."""
     return Selection(
         parsed=trusted.released_rows(tables.detail_responses(spark, input_dir)),
         export_rows=tables.film_export(spark, input_dir),
+        share=share,
     )
