@@ -15,7 +15,7 @@ from cinelake.operators import analyses
 from cinelake.operators import refined as refine
 from cinelake.plans.selection import DEFAULT_ARTIST, DEFAULT_PERSON_ID, artist_selection
 from cinelake.session import lake_for
-from cinelake.sources.lake import Lake
+from cinelake.sources.lake import Lake, run_concurrently
 
 
 def missing_from_api(spark: SparkSession, input_dir: str, person_id: int = DEFAULT_PERSON_ID, artist: str = DEFAULT_ARTIST) -> DataFrame:
@@ -148,27 +148,30 @@ def artist_refined_build(
     """
     s = artist_selection(spark, input_dir, person_id, artist, share=True)
     lake = artist_lake(spark, input_dir, person_id)
-    lake.write(s.csv_movies, "trusted", "csv_movies")
-    lake.write(s.api_movies, "trusted", "api_movies", partition_by=["ingest_date"])
+    run_concurrently([
+        lambda: lake.write(s.csv_movies, "trusted", "csv_movies"),
+        lambda: lake.write(s.api_movies, "trusted", "api_movies", partition_by=["ingest_date"]),
+    ])
     # The refined rows are computed once from the written trusted tables.
-    kept = _kept_from_trusted(lake)
-    lake.write(kept, "refined", "kept_rows")
-    kept = lake.read("refined", "kept_rows")
-    lake.write(refine.refined_movies(kept), "refined", "movies")
-    lake.write(refine.refined_values(kept), "refined", "movie_values")
-    lake.write(s.genres, "refined", "genres")
-    lake.write(s.movie_genres, "refined", "movie_genres")
-    status = refine.missing_from_api(refine.export_films(lake.read("trusted", "csv_movies")), lake.read("trusted", "api_movies"))
-    lake.write(
-        status.agg(F.count(F.lit(1)).alias("n_missing")).select("n_missing", (F.col("n_missing") == 0).alias("nothing_to_add")),
-        "refined",
-        "reconciliation",
+    kept = lake.write(_kept_from_trusted(lake), "refined", "kept_rows")
+    missing = refine.missing_from_api(
+        refine.export_films(lake.read("trusted", "csv_movies")), lake.read("trusted", "api_movies")
     )
+    status = missing.agg(F.count(F.lit(1)).alias("n_missing")).select(
+        "n_missing", (F.col("n_missing") == 0).alias("nothing_to_add")
+    )
+    run_concurrently([
+        lambda: lake.write(refine.refined_movies(kept), "refined", "movies"),
+        lambda: lake.write(refine.refined_values(kept), "refined", "movie_values"),
+        lambda: lake.write(s.genres, "refined", "genres"),
+        lambda: lake.write(s.movie_genres, "refined", "movie_genres"),
+        lambda: lake.write(status, "refined", "reconciliation"),
+    ])
     if register:
-        for name in TRUSTED_TABLES:
-            lake.register("trusted", name, "trusted", name)
-        for name in REFINED_TABLES:
-            lake.register("refined", name, "refined", name)
+        run_concurrently(
+            [lambda n=name: lake.register("trusted", n, "trusted", n) for name in TRUSTED_TABLES]
+            + [lambda n=name: lake.register("refined", n, "refined", n) for name in REFINED_TABLES]
+        )
     return lake.read("refined", "movies")
 
 

@@ -13,7 +13,7 @@ from cinelake.plans import upsert
 from cinelake.plans.selection import catalogue_selection
 from cinelake.session import lake_for
 from cinelake.sources import tables
-from cinelake.sources.lake import Lake
+from cinelake.sources.lake import Lake, run_concurrently
 
 
 def catalogue_lake(spark: SparkSession, input_dir: str) -> Lake:
@@ -28,10 +28,12 @@ def catalogue_refined_build(spark: SparkSession, input_dir: str) -> DataFrame:
     s = catalogue_selection(spark, input_dir, share=True)
     lake = catalogue_lake(spark, input_dir)
     kept = lake.write(s.kept, "refined", "kept_rows")
-    lake.write(refine.refined_movies(kept), "refined", "movies")
-    lake.write(refine.refined_values(kept), "refined", "movie_values")
-    lake.write(s.genres, "refined", "genres")
-    lake.write(s.movie_genres, "refined", "movie_genres")
+    run_concurrently([
+        lambda: lake.write(refine.refined_movies(kept), "refined", "movies"),
+        lambda: lake.write(refine.refined_values(kept), "refined", "movie_values"),
+        lambda: lake.write(s.genres, "refined", "genres"),
+        lambda: lake.write(s.movie_genres, "refined", "movie_genres"),
+    ])
     return lake.read("refined", "movies")
 
 

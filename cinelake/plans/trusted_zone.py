@@ -17,7 +17,7 @@ from cinelake.plans import artist as artist_jobs
 from cinelake.plans.selection import DEFAULT_ARTIST, DEFAULT_PERSON_ID
 from cinelake.session import lake_for
 from cinelake.sources import responses, tables
-from cinelake.sources.lake import Lake, row_counts
+from cinelake.sources.lake import Lake, row_counts, run_concurrently
 
 
 def zones_lake(spark: SparkSession, input_dir: str) -> Lake:
@@ -98,9 +98,11 @@ def api_details_to_trusted(spark: SparkSession, input_dir: str) -> DataFrame:
     lake = zones_lake(spark, input_dir)
     released = trusted.released_rows(tables.detail_responses(spark, input_dir)).drop("movie_id")
     released = released.checkpoint(eager=True)
-    lake.write(trusted.api_movies(released), "trusted", "api_movies", partition_by=["ingest_date"])
-    lake.write(trusted.api_genre_dim(released), "trusted", "api_genres")
-    lake.write(trusted.api_genre_bridge(released), "trusted", "api_movie_genres")
+    run_concurrently([
+        lambda: lake.write(trusted.api_movies(released), "trusted", "api_movies", partition_by=["ingest_date"]),
+        lambda: lake.write(trusted.api_genre_dim(released), "trusted", "api_genres"),
+        lambda: lake.write(trusted.api_genre_bridge(released), "trusted", "api_movie_genres"),
+    ])
     return read_api_movies(lake)
 
 
@@ -143,10 +145,10 @@ def register_zone_catalog(
     api_details_to_trusted(spark, input_dir)
     artist_jobs.artist_refined_build(spark, input_dir, person_id, artist, register=False)
     refined = artist_jobs.artist_lake(spark, input_dir, person_id)
-    for name in ZONE_TRUSTED:
-        zones.register("trusted", name, "trusted", name)
-    for name in artist_jobs.REFINED_TABLES:
-        refined.register("refined", name, "refined", name)
+    run_concurrently(
+        [lambda n=name: zones.register("trusted", n, "trusted", n) for name in ZONE_TRUSTED]
+        + [lambda n=name: refined.register("refined", n, "refined", n) for name in artist_jobs.REFINED_TABLES]
+    )
     fresh = spark.newSession()
     names = [("trusted", n) for n in ZONE_TRUSTED] + [("refined", n) for n in artist_jobs.REFINED_TABLES]
     return row_counts(fresh, names)

@@ -9,6 +9,8 @@ a downstream step independent of executors lost before the write finished.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,3 +79,10 @@ def row_counts(spark: SparkSession, tables: list[tuple[str, str]]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def run_concurrently(tasks: list[Callable[[], object]], max_workers: int = 8) -> list:
+    """Run independent actions (writes, registrations) as concurrent Spark jobs; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
