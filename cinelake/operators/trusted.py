@@ -76,7 +76,16 @@ def api_documents(detail_responses: DataFrame) -> DataFrame:
 
 def released_rows(detail_responses: DataFrame) -> DataFrame:
     """Released films with an imdb_id (empty text passes): trusted columns, genres and ingest date."""
-    docs = api_documents(detail_responses)
+    return keep_released(api_documents(detail_responses))
+
+
+def landed_documents(bodies: DataFrame) -> DataFrame:
+    """Parsed documents from landed JSON Lines (every line was an accepted body), keyed by their ``id``."""
+    return bodies.withColumn("doc", parse_detail("body")).withColumn("movie_id", F.col("doc.id"))
+
+
+def keep_released(docs: DataFrame) -> DataFrame:
+    """From parsed documents, the released films with an imdb_id, in trusted columns."""
     return docs.where((F.col("doc.status") == "Released") & F.col("doc.imdb_id").isNotNull()).select(
         *[F.col(f"doc.{c}").alias(c) for c in schemas.API_MOVIE_COLUMNS],
         F.col("doc.genres").alias("genres"),

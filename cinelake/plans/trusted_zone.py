@@ -6,6 +6,8 @@ performer name and trusted API tables of every accepted detail document.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from cinelake.functions.documents import parse_detail
 from cinelake.operators import quality, trusted
 from cinelake.operators.credits import cast_ids
 from cinelake.plans import artist as artist_jobs
+from cinelake.plans import landing
 from cinelake.plans.selection import DEFAULT_ARTIST, DEFAULT_PERSON_ID
 from cinelake.session import lake_for
 from cinelake.sources import responses, tables
@@ -66,14 +69,21 @@ def csv_genre_bridge(spark: SparkSession, input_dir: str, artist: str = DEFAULT_
     return trusted.csv_genre_bridge(rows, trusted.csv_genre_dim(rows))
 
 
-def csv_to_trusted(spark: SparkSession, input_dir: str, artist: str = DEFAULT_ARTIST) -> DataFrame:
+def csv_to_trusted(spark: SparkSession, input_dir: str, artist: str = DEFAULT_ARTIST,
+                   snapshot_day: dt.date | None = None) -> DataFrame:
     """Trusted export tables of one name: csv_movies, csv_genres and csv_movie_genres.
 
-    Each rerun replaces the three tables.  The dimension is written first and the
-    bridge joins the stored dimension, so the numbering is computed once.
+    The export is read from the input table, or, with ``snapshot_day``, from the
+    pipe-delimited raw snapshot landed for that date.  Each rerun replaces the
+    three tables.  The dimension is written first and the bridge joins the stored
+    dimension, so the numbering is computed once.
     """
     lake = zones_lake(spark, input_dir)
-    rows = trusted.artist_rows(tables.film_export(spark, input_dir), artist)
+    export = (
+        landing.read_film_snapshot(spark, input_dir, snapshot_day) if snapshot_day
+        else tables.film_export(spark, input_dir)
+    )
+    rows = trusted.artist_rows(export, artist)
     lake.write(trusted.csv_movies(rows), "trusted", "csv_movies")
     dim = lake.write(trusted.csv_genre_dim(rows), "trusted", "csv_genres")
     lake.write(trusted.csv_genre_bridge(rows, dim), "trusted", "csv_movie_genres")
@@ -88,15 +98,21 @@ def api_genre_bridge(spark: SparkSession, input_dir: str) -> DataFrame:
     return trusted.api_genre_bridge(trusted.released_rows(tables.detail_responses(spark, input_dir)))
 
 
-def api_details_to_trusted(spark: SparkSession, input_dir: str) -> DataFrame:
+def api_details_to_trusted(spark: SparkSession, input_dir: str, from_raw: bool = False) -> DataFrame:
     """Trusted API tables: api_movies by ingest date, api_genres and api_movie_genres.
 
-    Bad JSON bodies are rejected rows, never errors.  The kept rows are parsed
-    once and checkpointed, and the three tables are derived from that copy.
-    Rerunning replaces only the ingest dates present in the input.
+    Documents come from the recorded responses (bad JSON bodies are rejected rows,
+    never errors) or, with ``from_raw``, from the JSON Lines that
+    ``land_api_responses_raw`` landed per date.  The kept rows are parsed once and
+    checkpointed, and the three tables are derived from that copy.  Rerunning
+    replaces only the ingest dates present in the input.
     """
     lake = zones_lake(spark, input_dir)
-    released = trusted.released_rows(tables.detail_responses(spark, input_dir)).drop("movie_id")
+    if from_raw:
+        docs = trusted.landed_documents(landing.read_landed_bodies(spark, input_dir, "details"))
+        released = trusted.keep_released(docs).drop("movie_id")
+    else:
+        released = trusted.released_rows(tables.detail_responses(spark, input_dir)).drop("movie_id")
     released = released.checkpoint(eager=True)
     run_concurrently([
         lambda: lake.write(trusted.api_movies(released), "trusted", "api_movies", partition_by=["ingest_date"]),

@@ -45,6 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on storage that every executor can reach")
     local = tempfile.mkdtemp(prefix="cinelake-")
     spark.sparkContext.setCheckpointDir(local)
     return local

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinelake import schemas
 from cinelake.plans import landing
 from cinelake.sources.lake import Lake
+from compare import normalise
 from inputs import export_row
 
 # Made-up rows with the awkward values a delimited file must survive.
@@ -56,3 +57,18 @@ def test_snapshot_paths_round_trip(spark, data_root):
     rows = landing.snapshot_date_paths(spark, os.path.join(data_root, "sf0.001")).collect()
     assert rows and all(r.parsed_date == r.ingest_date for r in rows)
     assert all(r.path.startswith("raw/api/json/") and r.path.endswith("/movie_details.jsonl") for r in rows)
+
+
+def test_trusted_tables_from_raw_zone_equal_direct(spark, data_root):
+    from cinelake.plans import trusted_zone
+
+    folder = os.path.join(data_root, "odd")
+    day = dt.date(2023, 11, 14)
+    landing.land_film_csv_snapshot(spark, folder, day)
+    via_snapshot = normalise(trusted_zone.csv_to_trusted(spark, folder, snapshot_day=day).collect())
+    direct = normalise(trusted_zone.csv_to_trusted(spark, folder).collect())
+    assert via_snapshot == direct
+    landing.land_api_responses_raw(spark, folder)
+    from_raw = normalise(trusted_zone.api_details_to_trusted(spark, folder, from_raw=True).collect())
+    from_responses = normalise(trusted_zone.api_details_to_trusted(spark, folder).collect())
+    assert from_raw == from_responses
