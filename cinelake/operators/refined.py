@@ -83,9 +83,11 @@ def refined_rows(api_rows: DataFrame, export: DataFrame) -> DataFrame:
     Every film comes wholly from one side, since export rows of a film the API has
     are dropped by the anti join.  So each side is reduced to one row per film
     first, and the anti join then compares unique keys: the shuffles carry one
-    row per film instead of one row per credit.
+    row per film instead of one row per credit.  Film attributes repeat on every
+    credit row, so a hash ``distinct`` (with its map-side partial step) first
+    collapses the repeats, and the sort-based choice only sees distinct rows.
     """
-    api_best = keep_one_per_film(api_rows.select(*schemas.API_MOVIE_COLUMNS))
+    api_best = keep_one_per_film(api_rows.select(*schemas.API_MOVIE_COLUMNS).distinct())
     export_rows = export.select(
         "imdb_id",
         "original_title",
@@ -96,7 +98,7 @@ def refined_rows(api_rows: DataFrame, export: DataFrame) -> DataFrame:
         F.col("vote_count").cast("bigint").alias("vote_count"),
         F.lit(None).cast("string").alias("release_date"),
     )
-    export_best = keep_one_per_film(export_rows)
+    export_best = keep_one_per_film(export_rows.distinct())
     export_only = export_best.join(api_best.select("imdb_id"), "imdb_id", "left_anti")
     return api_best.unionByName(export_only)
 
