@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake import schemas
-from cinelake.functions.casts import release_date
+from cinelake.functions.casts import csv_double, csv_int, release_date
 
 # Output of the merge: API columns followed by the two export-only columns.
 MERGED_COLUMNS = schemas.API_MOVIE_COLUMNS + ["genre_act", "yearLaunch"]
@@ -80,15 +80,16 @@ def keep_one_per_film(rows: DataFrame, leading: list[Column] | None = None, extr
 def refined_rows(api_rows: DataFrame, export: DataFrame) -> DataFrame:
     """Kept row per film of ``merge_sources(api_rows, missing_from_api(export, api_rows))``.
 
-    Every film comes wholly from one side, since export rows of a film the API has
-    are dropped by the anti join.  So each side is reduced to one row per film
-    first, and the anti join then compares unique keys: the shuffles carry one
-    row per film instead of one row per credit.  Film attributes repeat on every
-    credit row, so a hash ``distinct`` (with its map-side partial step) first
-    collapses the repeats, and the sort-based choice only sees distinct rows.
+    Every film comes wholly from one side: export rows of a film the API has are
+    dropped by the anti join.  The same choice is one aggregate over both sides
+    with the source as the leading sort key (API rows first), so the API rows are
+    read once and no join is needed.  Pass export rows already reduced to
+    distinct film attributes (see :func:`export_film_attributes`); film attributes
+    repeat on every credit row, and the reduction happens with a cheap hash
+    aggregate before this sort-based choice.
     """
-    api_best = keep_one_per_film(api_rows.select(*schemas.API_MOVIE_COLUMNS).distinct())
-    export_rows = export.select(
+    api = api_rows.select(*schemas.API_MOVIE_COLUMNS).withColumn("_source", F.lit(0))
+    films = export.select(
         "imdb_id",
         "original_title",
         F.lit(None).cast("bigint").alias("budget"),
@@ -97,10 +98,26 @@ def refined_rows(api_rows: DataFrame, export: DataFrame) -> DataFrame:
         F.col("vote_average").cast("double").alias("vote_average"),
         F.col("vote_count").cast("bigint").alias("vote_count"),
         F.lit(None).cast("string").alias("release_date"),
+    ).withColumn("_source", F.lit(1))
+    return keep_one_per_film(api.unionByName(films), leading=[F.col("_source")])
+
+
+def export_film_attributes(export_rows: DataFrame) -> DataFrame:
+    """Distinct film attributes of raw export rows, typed: imdb_id, original_title, vote_average, vote_count.
+
+    The raw text is de-duplicated first (a hash aggregate with a map-side partial
+    step), so the casts run once per distinct value set rather than once per credit.
+    """
+    title = next(c for c in ("tituloPincipal", "tituloPrincipal") if c in export_rows.columns)
+    distinct = export_rows.select(
+        F.col("id").alias("imdb_id"), F.col(title).alias("original_title"), "notaMedia", "numeroVotos"
+    ).distinct()
+    return distinct.select(
+        "imdb_id",
+        "original_title",
+        csv_double("notaMedia").alias("vote_average"),
+        csv_int("numeroVotos").cast("bigint").alias("vote_count"),
     )
-    export_best = keep_one_per_film(export_rows.distinct())
-    export_only = export_best.join(api_best.select("imdb_id"), "imdb_id", "left_anti")
-    return api_best.unionByName(export_only)
 
 
 def refined_movies(kept: DataFrame) -> DataFrame:

@@ -178,4 +178,4 @@ def artist_refined_build(
 def _kept_from_trusted(lake: Lake) -> DataFrame:
     api = lake.read("trusted", "api_movies")
     export = refine.export_films(lake.read("trusted", "csv_movies"))
-    return refine.refined_rows(api, export)
+    return refine.refined_rows(api, export.select("imdb_id", "original_title", "vote_average", "vote_count").distinct())

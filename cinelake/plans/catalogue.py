@@ -140,7 +140,11 @@ def upsert_refined_movies(spark: SparkSession, input_dir: str, released: DataFra
     """
     if released is None:
         released = catalogue_selection(spark, input_dir).released
-    table = upsert.merge_dates(spark, released, _upsert_root(spark, input_dir))
+    root = _upsert_root(spark, input_dir)
+    # Landing dates come from the response table's date column, without parsing a body.
+    landed = [r[0] for r in tables.detail_responses(spark, input_dir).select("ingest_date").distinct().collect()]
+    merged = set(upsert.current_version(spark, root)[2])
+    table = upsert.merge_dates(spark, released, root, sorted(d for d in landed if d not in merged))
     return upsert.final_table(table)
 
 

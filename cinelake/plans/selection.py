@@ -65,7 +65,7 @@ class Selection:
 
     @cached_property
     def kept(self) -> DataFrame:
-        return refined.refined_rows(self.released, self.export_films)
+        return refined.refined_rows(self.released, refined.export_film_attributes(self.export_rows))
 
     @cached_property
     def movies(self) -> DataFrame:
