@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's functions to Python workers by value, so the UDF runs even
+# where the workers cannot import the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def fold_name_text(name: str | None) -> str | None:
     """NFC normal form, outer white space removed, full Unicode case folding."""
