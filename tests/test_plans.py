@@ -49,3 +49,28 @@ def test_dated_snapshot_read_prunes_partitions(spark, data_root):
     assert one_day.where(f"ingest_date <> DATE'{day}'").count() == 0
     assert one_day.count() == lake.read("trusted", "api_movies").where(f"ingest_date = DATE'{day}'").count()
     assert isinstance(day, dt.date)
+
+
+def test_hot_keys_are_reduced_before_the_shuffle(spark, data_root):
+    """Per-key choices and counts aggregate partially on the map side, so a key with a third of the rows is
+    reduced where the rows are instead of in one task."""
+    from cinelake.operators.refined import keep_one_per_film
+    from cinelake.sources.responses import latest_accepted
+
+    folder = os.path.join(data_root, "sf0.001")
+    hot = spark.createDataFrame(
+        [("tt1", f"t{i % 7}", i % 5, 1.0, 2, 3.0, i % 11, "2020-01-01") for i in range(3000)]
+        + [(f"tt{i}", "x", 1, 1.0, 1, 1.0, 1, "2020-01-01") for i in range(2, 2002)],
+        "imdb_id string, original_title string, budget bigint, popularity double, revenue bigint, "
+        "vote_average double, vote_count bigint, release_date string",
+    )
+    kept = keep_one_per_film(hot)
+    assert "partial_min" in plan_text(kept)
+    assert kept.count() == 2001
+    assert kept.where("imdb_id = 'tt1'").first().vote_count == 10
+    latest = latest_accepted(tables.detail_responses(spark, os.path.join(folder)), "movie_id")
+    assert "partial_max" in plan_text(latest)
+    profile = catalogue.artist_genre_profile(spark, folder)
+    assert "partial_count" in plan_text(profile)
+    sketch = catalogue.approx_distinct_artists_per_genre(spark, folder)
+    assert "partial_hll_sketch_agg" in plan_text(sketch)
