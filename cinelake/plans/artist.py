@@ -127,7 +127,7 @@ def artist_lake(spark: SparkSession, input_dir: str, person_id: int = DEFAULT_PE
     return Lake(spark, lake_for(spark, input_dir, f"artist-{int(person_id)}"))
 
 
-REFINED_TABLES = {"movies": "movies", "movie_values": "values", "genres": "genres", "movie_genres": "movie_genres"}
+REFINED_TABLES = ("movies", "movie_values", "genres", "movie_genres")
 TRUSTED_TABLES = ("csv_movies", "api_movies")
 
 
