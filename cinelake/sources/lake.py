@@ -37,8 +37,11 @@ class Lake:
         writer = df.write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+            writer.save(path)
+            return self.read(zone, table)
         writer.save(path)
-        return self.read(zone, table)
+        # The written schema is known, so reading back needs no footer scan.
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def write_date(self, df: DataFrame, zone: str, table: str, day: dt.date, column: str = "ingest_date") -> DataFrame:
         """Replace one date partition, even when the new frame for that date is empty."""
