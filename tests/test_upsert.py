@@ -34,3 +34,16 @@ def test_merge_stopped_before_commit_is_invisible(spark, data_root, tmp_path):
     upsert.merge(first, upsert._candidates(released)).write.parquet(f"{root}/data/unfinished")
     assert table_rows(upsert.read_table(spark, root)) == table_rows(first)
     assert upsert.merge_dates(spark, released, root).count() == first.count()
+
+
+def test_replaced_input_gets_a_fresh_lake(spark, tmp_path):
+    from cinelake.session import lake_for
+    from inputs import response, write_input
+
+    folder = str(tmp_path / "drop")
+    write_input(spark, folder, details=[response(1, {"id": 1, "imdb_id": "tt1", "status": "Released"})])
+    first = lake_for(spark, folder, "catalogue")
+    assert lake_for(spark, folder, "catalogue") == first
+    write_input(spark, folder, details=[response(1, {"id": 1, "imdb_id": "tt1", "status": "Released"}),
+                                        response(2, {"id": 2, "imdb_id": "tt2", "status": "Released"})])
+    assert lake_for(spark, folder, "catalogue") != first
