@@ -3,8 +3,8 @@
     spark-submit --py-files cinelake.zip cinelake/cli.py most_voted_movies /data/drop --show 10
     python -m cinelake.cli catalogue_refined_build /data/drop --output /lake/exports/movies
 
-Jobs are the public functions of the plan modules that take ``(spark, input_dir)``
-and return a DataFrame.
+Jobs are the public functions of the plan modules that take ``(spark, input_dir)``,
+need no other argument and return a DataFrame.
 """
 
 from __future__ import annotations
@@ -27,8 +27,10 @@ def available_jobs() -> dict:
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
             sig = inspect.signature(fn)
+            params = list(sig.parameters.values())
             returns_frame = sig.return_annotation in ("DataFrame", DataFrame)
-            if list(sig.parameters)[:2] == ["spark", "input_dir"] and returns_frame:
+            defaults_only = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if [p.name for p in params[:2]] == ["spark", "input_dir"] and returns_frame and defaults_only:
                 jobs[name] = fn
     return jobs
 

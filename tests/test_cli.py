@@ -11,6 +11,7 @@ def test_every_job_is_listed():
                  "api_details_to_trusted", "sql_over_refined"):
         assert name in jobs
     assert "artist_lake" not in jobs and "zones_lake" not in jobs
+    assert "read_film_snapshot" not in jobs
 
 
 def test_cli_writes_output(spark, data_root, tmp_path):
