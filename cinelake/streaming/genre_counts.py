@@ -2,9 +2,9 @@
 
 Film-genre pairs are de-duplicated in the state store, so repeated responses and
 late rows never count a film twice; the per-genre counts are a stateful
-aggregate.  Each batch writes the complete, small count table to a folder named
-by its batch id, so a replayed batch rewrites the same folder, and readers take
-the highest batch.
+aggregate in update mode.  Each batch writes only the genres whose count changed,
+to a folder named by its batch id, so a replayed batch rewrites the same folder;
+a genre's current count is its row in the highest batch that holds it.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def start(
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     return (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .queryName("genre_film_counts")
         .option("checkpointLocation", f"{checkpoint_root}/genre_film_counts")
         .foreachBatch(write_batch)
@@ -50,7 +50,8 @@ def start(
 
 
 def read_counts(spark: SparkSession, output_root: str) -> DataFrame:
-    """The count table of the latest completed batch."""
+    """Current count per genre: the row of the latest batch that updated it."""
     written = spark.read.parquet(f"{output_root}/genre_film_counts")
-    latest = written.agg(F.max("batch_id").alias("batch_id"))
-    return written.join(latest, "batch_id").select("genero_id", F.col("n_movies").cast("bigint").alias("n_movies"))
+    return written.groupBy("genero_id").agg(
+        F.max_by("n_movies", "batch_id").cast("bigint").alias("n_movies")
+    )
