@@ -5,7 +5,7 @@
 2. build the trusted export tables from the landed film snapshot and the trusted
    API tables from the landed JSON Lines;
 3. build the performer's refined tables (registered in the catalog) and the
-   catalogue's refined tables.
+   catalogue's refined tables from the recorded responses and the export.
 
 Each step replaces only what it owns, so rerunning a date is safe.  Returns one
 row per table written, with its row count.
