@@ -11,7 +11,11 @@ LAKE_ROOT_CONF = "spark.cinelake.lake.root"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "cinelake") -> SparkSession:
-    """A session with adaptive execution, skew-join splitting and UTC time."""
+    """A session with adaptive execution, skew-join splitting, UTC time and a disk-backed state store.
+
+    Streaming state (film-genre pairs, each person's latest credits document) can
+    outgrow executor memory, so it lives in RocksDB rather than on the JVM heap.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app)
@@ -23,6 +27,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
