@@ -33,7 +33,9 @@ def write_delimited(df: DataFrame, path: str, sep: str = "|") -> None:
 
 def read_delimited(spark: SparkSession, path: str, columns: list[str], sep: str = "|") -> DataFrame:
     """Read a snapshot by its header, all fields as text, columns selected by name."""
-    read_opts = dict(_OPTIONS, emptyValue=_EMPTY_MARKER, inferSchema="false", mode="PERMISSIVE")
+    # Quoted fields may hold line breaks, so records are parsed across lines; each
+    # file is then one read task, and a snapshot has one file per writing task.
+    read_opts = dict(_OPTIONS, emptyValue=_EMPTY_MARKER, inferSchema="false", mode="PERMISSIVE", multiLine="true")
     df = spark.read.options(**read_opts).option("sep", sep).csv(path)
     missing = [c for c in columns if c not in df.columns]
     if missing:

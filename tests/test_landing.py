@@ -18,6 +18,7 @@ ODD_ROWS = [
     export_row(id="tt2", tituloPincipal="", tituloOriginal=None, anoLancamento="\\N", nomeArtista="山田 🎬"),
     export_row(id="tt3", tituloPincipal="a,b;c:d", notaMedia="6,4", personagem="\\", nomeArtista="Ana\tLima"),
     export_row(id="tt4", tituloPincipal='""', profissao="actor,soundtrack"),
+    export_row(id="tt5", tituloPincipal="two\nlines", personagem="cr\r\nlf", nomeArtista="|"),
 ]
 
 
