@@ -55,11 +55,13 @@ def _asc_nulls_last(c: str) -> list[Column]:
     return [F.col(c).isNull(), F.col(c)]
 
 
-def keep_one_per_film(rows: DataFrame, leading: list[Column] | None = None, extra: list[str] | None = None) -> DataFrame:
+def keep_one_per_film(rows: DataFrame, leading: list[Column] | None = None, extra: list[str] | None = None,
+                      per: list[str] | None = None) -> DataFrame:
     """Apply refined rules 1 and 2: one row per non-empty imdb_id, chosen by the rule order.
 
-    ``leading`` sort keys, when given, come before the rule order, and ``extra``
-    columns travel with the chosen row.  The choice is a ``min`` over a struct
+    ``leading`` sort keys, when given, come before the rule order, ``extra``
+    columns travel with the chosen row, and ``per`` adds grouping columns (one
+    row per film and, say, ingest date).  The choice is a ``min`` over a struct
     whose leading fields encode the order, so it runs as an aggregate with a
     map-side partial step: a film with very many rows is reduced where the rows
     are, not gathered into one task.
@@ -68,12 +70,13 @@ def keep_one_per_film(rows: DataFrame, leading: list[Column] | None = None, extr
     for c in ("original_title", "budget", "popularity", "revenue", "vote_average", "release_date"):
         order = order + _asc_nulls_last(c)
     payload = schemas.API_MOVIE_COLUMNS[1:] + list(extra or [])
+    keys = ["imdb_id"] + list(per or [])
     keyed = rows.where(F.col("imdb_id").isNotNull() & (F.col("imdb_id") != "")).select(
-        "imdb_id",
+        *keys,
         F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)], *[F.col(c) for c in payload]).alias("row"),
     )
-    return keyed.groupBy("imdb_id").agg(F.min("row").alias("row")).select(
-        "imdb_id", *[F.col(f"row.{c}").alias(c) for c in payload]
+    return keyed.groupBy(*keys).agg(F.min("row").alias("row")).select(
+        *keys, *[F.col(f"row.{c}").alias(c) for c in payload]
     )
 
 

@@ -180,3 +180,35 @@ def approx_popularity_quantiles_per_genre(spark: SparkSession, input_dir: str, a
         )
         .select("genero_id", "n_movies", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
     )
+
+
+def refined_model_drift(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per film landed on two or more dates: how its refined row changed from the first date to the latest.
+
+    Within each ingest date the refined rules choose the film's row (as the
+    incremental table does); the first and latest dates are then compared.
+    Changes are latest minus first, null when either side is null.
+    """
+    released = catalogue_selection(spark, input_dir).released.select(
+        "imdb_id", "original_title", "budget", "popularity", "revenue", "vote_average", "vote_count",
+        "release_date", "ingest_date",
+    )
+    per_date = refine.keep_one_per_film(released, per=["ingest_date"])
+    fields = ["ingest_date", "original_title", "vote_count", "vote_average", "popularity", "budget", "revenue"]
+    films = per_date.groupBy("imdb_id").agg(
+        F.count(F.lit(1)).alias("n_dates"),
+        F.min(F.struct(*fields)).alias("first"),
+        F.max(F.struct(*fields)).alias("last"),
+    )
+    return films.where(F.col("n_dates") >= 2).select(
+        "imdb_id",
+        F.col("first.ingest_date").alias("first_ingest_date"),
+        F.col("last.ingest_date").alias("last_ingest_date"),
+        "n_dates",
+        (~F.col("first.original_title").eqNullSafe(F.col("last.original_title"))).alias("title_changed"),
+        (F.col("last.vote_count") - F.col("first.vote_count")).alias("vote_count_change"),
+        (F.col("last.vote_average") - F.col("first.vote_average")).alias("vote_average_change"),
+        (F.col("last.popularity") - F.col("first.popularity")).alias("popularity_change"),
+        (F.col("last.budget") - F.col("first.budget")).alias("budget_change"),
+        (F.col("last.revenue") - F.col("first.revenue")).alias("revenue_change"),
+    )

@@ -432,6 +432,23 @@ SELECT * FROM (
   FROM ids i LEFT JOIN stats s USING (movie_id))
 WHERE reason IS NOT NULL"""
 
+REFINED_MODEL_DRIFT_SQL = f"""WITH {DETAIL_CTES},
+per_date AS (
+  SELECT * FROM rel WHERE imdb_id <> ''
+  QUALIFY row_number() OVER (PARTITION BY imdb_id, ingest_date ORDER BY {KEEP_ORDER}) = 1),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY imdb_id ORDER BY ingest_date) AS first_rank,
+         row_number() OVER (PARTITION BY imdb_id ORDER BY ingest_date DESC) AS last_rank,
+         count(*) OVER (PARTITION BY imdb_id) AS n_dates
+  FROM per_date)
+SELECT f.imdb_id, f.ingest_date AS first_ingest_date, l.ingest_date AS last_ingest_date, f.n_dates,
+       f.original_title IS DISTINCT FROM l.original_title AS title_changed,
+       l.vote_count - f.vote_count AS vote_count_change, l.vote_average - f.vote_average AS vote_average_change,
+       l.popularity - f.popularity AS popularity_change, l.budget - f.budget AS budget_change,
+       l.revenue - f.revenue AS revenue_change
+FROM ranked f JOIN ranked l ON l.imdb_id = f.imdb_id AND l.last_rank = 1
+WHERE f.first_rank = 1 AND f.n_dates >= 2"""
+
 # Query name → expected-result SQL.
 EXPECTED_SQL = {
     "split_fetch_failures": SPLIT_FETCH_FAILURES_SQL,
@@ -489,4 +506,5 @@ EXPECTED_SQL = {
     "top_rated_listing": TOP_RATED_LISTING_SQL,
     "performer_timeline": PERFORMER_TIMELINE_SQL,
     "refetch_plan": REFETCH_PLAN_SQL,
+    "refined_model_drift": REFINED_MODEL_DRIFT_SQL,
 }
