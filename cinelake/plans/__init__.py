@@ -1,6 +1,6 @@
 """Runnable jobs of the lake.  Each takes a session and the folder of input tables.
 
 Jobs that write (landing, trusted and refined builds, the catalog) replace their
-own output under the lake root (see :func:`cinelake.session.lake_root`) and return
-the written table read back; the others return lazy DataFrames.
+own output in the lake folder of their input (see :func:`cinelake.session.lake_for`)
+and return the written table read back; the others return lazy DataFrames.
 """
