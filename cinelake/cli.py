@@ -21,6 +21,7 @@ PLAN_MODULES = (artist, trusted_zone, catalogue, audits, landing, adhoc_sql, ref
 
 
 def available_jobs() -> dict:
+    """Job name → function for every plan function runnable with defaults."""
     jobs = {}
     for module in PLAN_MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -36,6 +37,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse arguments, run the job and print or save its result."""
     jobs = available_jobs()
     parser = argparse.ArgumentParser(description="Run a cinelake job.")
     parser.add_argument("job", choices=sorted(jobs))

@@ -24,14 +24,17 @@ def parse(body: str | Column, schema: T.StructType) -> Column:
 
 
 def parse_detail(body: str | Column) -> Column:
+    """A film-detail body as a typed document."""
     return parse(body, schemas.MOVIE_DETAIL)
 
 
 def parse_person_credits(body: str | Column) -> Column:
+    """A person-credits body as a typed document (cast list)."""
     return parse(body, schemas.PERSON_CREDITS)
 
 
 def parse_top_rated(body: str | Column) -> Column:
+    """A top-rated listing page as a typed document."""
     return parse(body, schemas.TOP_RATED_PAGE)
 
 

@@ -16,6 +16,7 @@ def date_folder(day: dt.date) -> str:
 
 
 def snapshot_path(prefix: str, day: dt.date, file_name: str | None = None) -> str:
+    """``<prefix>/yyyy/MM/dd`` and, when given, the file name under it."""
     path = f"{prefix.rstrip('/')}/{date_folder(day)}"
     return f"{path}/{file_name}" if file_name else path
 

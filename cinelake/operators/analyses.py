@@ -21,6 +21,7 @@ def most_recognized(movies: DataFrame, k: int = 10, by: str = "popularity") -> D
 
 
 def most_voted(movies: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` films with the most votes; ties to the smaller imdb_id."""
     rows = movies.where(F.col("vote_count").isNotNull()).select("imdb_id", "original_title", "vote_count")
     return top_k(rows, [F.desc("vote_count"), F.asc("imdb_id")], k)
 
@@ -36,6 +37,7 @@ def top_money(movies: DataFrame, values: DataFrame, measure: str, k: int = 10) -
 
 
 def most_recent(movies: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most recently released films; ties to the smaller imdb_id."""
     rows = movies.where(F.col("release_date").isNotNull()).select("imdb_id", "original_title", "release_date")
     return top_k(rows, [F.desc("release_date"), F.asc("imdb_id")], k)
 

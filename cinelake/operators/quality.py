@@ -16,6 +16,7 @@ CHECKED_FIELDS = ["notaMedia", "numeroVotos", "anoLancamento", "tempoMinutos"]
 
 
 def cast_field(name: str) -> Column:
+    """The export cast of a checked field: double for the rating, int otherwise."""
     return csv_double(name) if name in schemas.EXPORT_DOUBLE_FIELDS else csv_int(name)
 
 

@@ -37,18 +37,22 @@ def merge_sources(spark: SparkSession, input_dir: str, person_id: int = DEFAULT_
 
 
 def refined_movies(spark: SparkSession, input_dir: str, person_id: int = DEFAULT_PERSON_ID, artist: str = DEFAULT_ARTIST) -> DataFrame:
+    """The performer's refined films: one row per imdb_id with a parsed release date."""
     return artist_selection(spark, input_dir, person_id, artist).movies
 
 
 def refined_values(spark: SparkSession, input_dir: str, person_id: int = DEFAULT_PERSON_ID, artist: str = DEFAULT_ARTIST) -> DataFrame:
+    """Budget and revenue of each of the performer's refined films."""
     return artist_selection(spark, input_dir, person_id, artist).values
 
 
 def refined_genres(spark: SparkSession, input_dir: str, person_id: int = DEFAULT_PERSON_ID, artist: str = DEFAULT_ARTIST) -> DataFrame:
+    """API genres of the performer's films: one row per genre id with its smallest spelling."""
     return artist_selection(spark, input_dir, person_id, artist).genres
 
 
 def refined_movie_genres(spark: SparkSession, input_dir: str, person_id: int = DEFAULT_PERSON_ID, artist: str = DEFAULT_ARTIST) -> DataFrame:
+    """Distinct (imdb_id, genero_id) pairs of the performer's films."""
     return artist_selection(spark, input_dir, person_id, artist).movie_genres
 
 
@@ -60,23 +64,27 @@ def most_recognized_movies(spark: SparkSession, input_dir: str, k: int = 10, by:
 
 def most_voted_movies(spark: SparkSession, input_dir: str, k: int = 10,
                       person_id: int = DEFAULT_PERSON_ID, artist: str = DEFAULT_ARTIST) -> DataFrame:
+    """The performer's ``k`` films with the most votes (export-only films take part with export votes)."""
     return analyses.most_voted(artist_selection(spark, input_dir, person_id, artist).movies, k)
 
 
 def top_revenue_movies(spark: SparkSession, input_dir: str, k: int = 10,
                        person_id: int = DEFAULT_PERSON_ID, artist: str = DEFAULT_ARTIST) -> DataFrame:
+    """The performer's ``k`` films with the highest revenue; zero revenue ranks, unknown does not."""
     s = artist_selection(spark, input_dir, person_id, artist)
     return analyses.top_money(s.movies, s.values, "revenue", k)
 
 
 def top_budget_movies(spark: SparkSession, input_dir: str, k: int = 10,
                       person_id: int = DEFAULT_PERSON_ID, artist: str = DEFAULT_ARTIST) -> DataFrame:
+    """The performer's ``k`` films with the highest budget (spend); zero budgets rank."""
     s = artist_selection(spark, input_dir, person_id, artist)
     return analyses.top_money(s.movies, s.values, "budget", k)
 
 
 def most_recent_movies(spark: SparkSession, input_dir: str, k: int = 10,
                        person_id: int = DEFAULT_PERSON_ID, artist: str = DEFAULT_ARTIST) -> DataFrame:
+    """The performer's ``k`` most recently released films; films without a valid date are left out."""
     return analyses.most_recent(artist_selection(spark, input_dir, person_id, artist).movies, k)
 
 
@@ -92,11 +100,13 @@ def artist_popularity(spark: SparkSession, input_dir: str, person_id: int = DEFA
 
 
 def genre_average_rating(spark: SparkSession, input_dir: str, person_id: int = DEFAULT_PERSON_ID, artist: str = DEFAULT_ARTIST) -> DataFrame:
+    """Per API genre of the performer's films: distinct films and the unweighted mean rating."""
     s = artist_selection(spark, input_dir, person_id, artist, share=True)
     return analyses.genre_average_rating(s.movies, s.movie_genres, s.genres)
 
 
 def dashboard_dataset(spark: SparkSession, input_dir: str, person_id: int = DEFAULT_PERSON_ID, artist: str = DEFAULT_ARTIST) -> DataFrame:
+    """Wide dashboard table: one row per film and genre, films without a genre kept once."""
     s = artist_selection(spark, input_dir, person_id, artist, share=True)
     return analyses.dashboard_dataset(s.movies, s.values, s.genres, s.movie_genres)
 
@@ -111,6 +121,7 @@ def filtered_dashboard(
     person_id: int = DEFAULT_PERSON_ID,
     artist: str = DEFAULT_ARTIST,
 ) -> DataFrame:
+    """The performer's films passing the dashboard filters (genre set, release-date range, minimum votes)."""
     s = artist_selection(spark, input_dir, person_id, artist, share=True)
     return analyses.filtered_dashboard(s.movies, s.movie_genres, genre_ids, released_from, released_to, min_votes)
 

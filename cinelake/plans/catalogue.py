@@ -17,6 +17,7 @@ from cinelake.sources.lake import Lake, run_concurrently
 
 
 def catalogue_lake(spark: SparkSession, input_dir: str) -> Lake:
+    """The lake folder of the catalogue's refined tables for one input."""
     return Lake(spark, lake_for(spark, input_dir, "catalogue"))
 
 

@@ -41,14 +41,17 @@ PARSE_DATE = "CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$'
 
 
 def csv_double(c: str) -> str:
+    """DuckDB form of the export's double cast."""
     return CSV_DOUBLE.format(c=c)
 
 
 def csv_int(c: str) -> str:
+    """DuckDB form of the export's int cast."""
     return CSV_INT.format(c=c)
 
 
 def parse_date(c: str) -> str:
+    """DuckDB form of the release-date parse."""
     return PARSE_DATE.format(c=c)
 
 

@@ -30,6 +30,7 @@ def refresh_lake(
     person_id: int = DEFAULT_PERSON_ID,
     artist_name: str = DEFAULT_ARTIST,
 ) -> DataFrame:
+    """Land, build trusted from raw and build refined for run date ``day``; returns rows written per table."""
     written = {
         ("raw", "film_snapshot"): landing.land_film_csv_snapshot(spark, input_dir, day),
         ("raw", "series_snapshot"): landing.land_series_csv_snapshot(spark, input_dir, day),

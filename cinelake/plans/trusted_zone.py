@@ -24,6 +24,7 @@ from cinelake.sources.lake import Lake, row_counts, run_concurrently
 
 
 def zones_lake(spark: SparkSession, input_dir: str) -> Lake:
+    """The lake folder of the shared raw and trusted zones of one input."""
     return Lake(spark, lake_for(spark, input_dir, "zones"))
 
 
@@ -91,10 +92,12 @@ def csv_to_trusted(spark: SparkSession, input_dir: str, artist: str = DEFAULT_AR
 
 
 def api_genre_dim(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Distinct (genre id, name) pairs of released films with an imdb_id, over all landing dates."""
     return trusted.api_genre_dim(trusted.released_rows(tables.detail_responses(spark, input_dir)))
 
 
 def api_genre_bridge(spark: SparkSession, input_dir: str) -> DataFrame:
+    """imdb_id and genre id of every genre element of every kept response (a bag)."""
     return trusted.api_genre_bridge(trusted.released_rows(tables.detail_responses(spark, input_dir)))
 
 
@@ -123,6 +126,7 @@ def api_details_to_trusted(spark: SparkSession, input_dir: str, from_raw: bool =
 
 
 def read_api_movies(lake: Lake) -> DataFrame:
+    """Trusted API films with ``ingest_date`` typed as a date."""
     df = lake.read("trusted", "api_movies")
     return df.select(*schemas.API_MOVIE_COLUMNS, F.col("ingest_date").cast("date").alias("ingest_date"))
 

@@ -61,6 +61,7 @@ def current_version(spark: SparkSession, root: str) -> tuple[int, str | None, li
 
 
 def read_table(spark: SparkSession, root: str) -> DataFrame | None:
+    """The incremental table as of its newest commit, or None before the first merge."""
     _, folder, _ = current_version(spark, root)
     return spark.read.parquet(folder) if folder else None
 
@@ -124,4 +125,5 @@ def _empty(spark: SparkSession) -> DataFrame:
 
 
 def final_table(table: DataFrame) -> DataFrame:
+    """The table's public columns (the raw release-date text stays internal)."""
     return table.select(*UPSERT_COLUMNS)

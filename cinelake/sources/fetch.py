@@ -50,6 +50,7 @@ class HttpTransport:
 
 
 def response_schema(key: str) -> str:
+    """Schema of fetched rows: key, attempt, status, body, error, fetch time."""
     return f"{key} bigint, attempt int, http_status int, body string, error string, fetched_at timestamp"
 
 

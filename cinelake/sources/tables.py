@@ -18,16 +18,20 @@ def film_export(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def series_export(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The series credit export, all fields text, columns selected by name."""
     return read_table(spark, input_dir, "series_credits_csv").select(*schemas.SERIES_EXPORT_COLUMNS)
 
 
 def detail_responses(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Recorded film-detail requests: movie_id, status, body, error, fetch time, landing date."""
     return read_table(spark, input_dir, "movie_detail_responses")
 
 
 def person_credit_responses(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Recorded person-credits requests, keyed by person_id."""
     return read_table(spark, input_dir, "person_credit_responses")
 
 
 def top_rated_responses(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Recorded top-rated listing pages, keyed by page."""
     return read_table(spark, input_dir, "top_rated_responses")

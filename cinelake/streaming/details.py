@@ -61,4 +61,5 @@ def read_trusted(spark: SparkSession, output_root: str) -> DataFrame:
 
 
 def read_rejects(spark: SparkSession, output_root: str) -> DataFrame:
+    """Committed rejected requests written by the stream."""
     return spark.read.parquet(f"{output_root}/raw/detail_rejects")

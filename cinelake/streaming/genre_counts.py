@@ -26,6 +26,7 @@ def start(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
+    """Start the genre-count stream; returns the query so callers can wait or stop."""
     stream = response_stream(spark, landing_dir, "movie_id", max_files_per_trigger)
     pairs = (
         genre_pairs(released_rows(stream))

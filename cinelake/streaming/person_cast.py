@@ -27,6 +27,7 @@ def start(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
+    """Start the person-credits stream; returns the query so callers can wait or stop."""
     stream = response_stream(spark, landing_dir, "person_id", max_files_per_trigger)
     latest = accepted(stream).groupBy("person_id").agg(F.max(F.struct("fetched_at", "body")).alias("latest"))
     out = f"{output_root}/person_cast_rows"
