@@ -1,4 +1,7 @@
-"""JSON documents: validity, typed parsing and serialisation back to text."""
+"""JSON documents: validity, typed parsing and serialisation back to text.
+
+The broken and odd bodies in the first test are made up for the test.
+"""
 
 import json
 import os

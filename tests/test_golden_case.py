@@ -1,4 +1,7 @@
-"""A hand-made performer run: eight credited ids, export rows with bad numbers and repeats."""
+"""A hand-made performer run: eight credited ids, export rows with bad numbers and repeats.
+
+Names, titles and response bodies here are made up for the test.
+"""
 
 import datetime as dt
 

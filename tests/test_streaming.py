@@ -1,4 +1,7 @@
-"""Streaming jobs: files landing in several waves, restarts, late and repeated responses."""
+"""Streaming jobs: files landing in several waves, restarts, late and repeated responses.
+
+The response rows are made up for the test.
+"""
 
 import datetime as dt
 
