@@ -63,7 +63,7 @@ class Lake:
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         location = self.path(zone, table).replace("'", "\\'")
         self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
-        if self.spark.catalog.getTable(qualified) and self._is_partitioned(qualified):
+        if self._is_partitioned(qualified):
             self.spark.catalog.recoverPartitions(qualified)
         return qualified
 
