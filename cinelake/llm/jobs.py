@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cinelake.llm import token_files
+from cinelake.llm import mixing, token_files
 from cinelake.session import scratch_folder
 from cinelake.sources.tables import read_table
 
@@ -28,3 +29,9 @@ def token_file_digests(spark: SparkSession, input_dir: str) -> DataFrame:
     documents = read_table(spark, input_dir, "documents")
     token_files.write_token_files(documents, folder, lower_case_vocabulary(), end_id=2, words_apart=True)
     return token_files.read_token_digests(spark, folder)
+
+
+def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Words that a mix of the sources takes from each document: sources weigh 5, 2, 1 in turn and share 150% of all words."""
+    rates = mixing.mix(read_table(spark, input_dir, "documents"), share=1.5, weights=(5, 2, 1))
+    return rates.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
