@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import mixing, token_files
+from cinelake.llm import mixing, private_data, token_files
 from cinelake.session import scratch_folder
 from cinelake.sources.tables import read_table
 
@@ -35,3 +35,14 @@ def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Words that a mix of the sources takes from each document: sources weigh 5, 2, 1 in turn and share 150% of all words."""
     rates = mixing.mix(read_table(spark, input_dir, "documents"), share=1.5, weights=(5, 2, 1))
     return rates.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def private_data_spans(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Personal data of every document: counts by kind, a digest of the pattern matches and all spans."""
+    found = private_data.find_private_data(read_table(spark, input_dir, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *[count(k) for k in private_data.PATTERNS],
+        F.sha2(private_data.span_list(F.col("base")), 256).alias("base_sha256"),
+        private_data.span_list(F.concat("base", "terms")).alias("spans"), F.size("terms").cast("long").alias("n_terms"),
+    )
