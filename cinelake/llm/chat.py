@@ -22,7 +22,6 @@ START, END = "<|im_start|>", "<|im_end|>\n"
 BLOCK_TURNS = 1024
 #: Tokens that a turn's marks count for.
 MARK_TOKENS = 4
-WINDOWS = "conv_id, window, text, loss, repeated"
 
 
 def escape(text: Column) -> Column:
@@ -120,12 +119,14 @@ def read_windows(windows: DataFrame) -> DataFrame:
     """Turns and learned text back from formatted windows.
 
     Returns conv_id, window, ``turns`` (role and text of the turns that no earlier
-    window had) and ``learned`` (all text under the loss mask), both unescaped.
+    window had), ``learned`` (all text under the loss mask), both unescaped, and
+    ``chars``, the length of the formatted text.
     """
-    pieces = F.slice(F.split("text", r"<\|im_end\|>\n"), F.col("repeated") + 1, F.greatest(F.size(F.split("text", r"<\|im_end\|>\n")) - 1 - F.col("repeated"), F.lit(0)))
+    every = F.split("text", r"<\|im_end\|>\n")  # the last piece is what follows the last turn: nothing
+    pieces = F.slice(every, F.col("repeated") + 1, F.size(every) - 1 - F.col("repeated"))
     turn = lambda p: F.struct(
         unescape(F.replace(F.substring_index(F.substr(p, F.lit(len(START) + 1)), "\n", 1), F.lit("<|n|>"), F.lit("\n"))).alias("role"),
         unescape(F.substr(p, F.instr(p, "\n") + 1)).alias("text"),
     )
     learned = F.transform("loss", lambda s: unescape(F.substr(F.col("text"), s.start + 1, s.end - s.start)))
-    return windows.select("conv_id", "window", F.transform(pieces, turn).alias("turns"), F.array_join(learned, "").alias("learned"))
+    return windows.select("conv_id", "window", F.transform(pieces, turn).alias("turns"), F.array_join(learned, "").alias("learned"), F.length("text").alias("chars"))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import mixing, private_data, token_files
+from cinelake.llm import contamination, mixing, private_data, quality, simhash, token_files
 from cinelake.session import scratch_folder
 from cinelake.sources.tables import read_table
 
@@ -46,3 +46,22 @@ def private_data_spans(spark: SparkSession, input_dir: str) -> DataFrame:
         F.sha2(private_data.span_list(F.col("base")), 256).alias("base_sha256"),
         private_data.span_list(F.concat("base", "terms")).alias("spans"), F.size("terms").cast("long").alias("n_terms"),
     )
+
+
+def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Quality score of every document; a third of the documents is held out from training."""
+    documents = read_table(spark, input_dir, "documents").select("doc_id", "text")
+    trees = quality.fit(documents, read_table(spark, input_dir, "labels"))
+    scored = documents.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), quality.score(F.col("text"), trees).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document and benchmark item where the document contains the item, with the share of its shingles found."""
+    return contamination.contaminated(read_table(spark, input_dir, "documents"), read_table(spark, input_dir, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    found = simhash.near_duplicates(read_table(spark, input_dir, "documents"), words=3, bits=3)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.llm.frames import WHITE_SPACE, materialise
+from cinelake.llm.frames import WHITE_SPACE, free_name, materialise
 from cinelake.operators.ranking import dense_index
 
 #: Most copies of one document.
@@ -154,3 +154,16 @@ def mix(documents: DataFrame, share: float = 1.5, weights: tuple[float, ...] = (
         "doc_id", "digest", "source", "size", "source_size", "target",
         F.when(F.col("size") == 0, 1).otherwise(F.floor(F.col("_copies") / F.col("_n")) + extra).cast("int").alias("copies"),
     )
+
+
+def repeat(documents: DataFrame, copies: DataFrame) -> DataFrame:
+    """The mixed documents, all columns, each as often as :func:`mix` says.
+
+    Rows that agree in id, source and text count as copies of the first of them.
+    """
+    digest, number, times = (free_name(documents, n) for n in ("digest", "number", "times"))
+    wanted = copies.groupBy("doc_id", "source", "digest").agg(F.sum("copies").cast("int").alias("n")).where("n > 0").toDF("_doc", "_source", "_digest", "_n")
+    first = F.row_number().over(Window.partitionBy("doc_id", digest, "source").orderBy(F.lit(0)))
+    here = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col(digest) == F.col("_digest")) & F.col("source").eqNullSafe(F.col("_source"))
+    rows = documents.withColumn(digest, F.xxhash64("text")).withColumn(number, first).where(F.col(number) == 1).join(wanted, here)
+    return rows.withColumn(times, F.explode(F.sequence(F.lit(1), "_n"))).select(*documents.columns)
