@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import contamination, mixing, private_data, quality, simhash, token_files
+from cinelake.llm import contamination, mixing, private_data, quality, repeats, simhash, token_files
 from cinelake.session import scratch_folder
 from cinelake.sources.tables import read_table
 
@@ -65,3 +65,12 @@ def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(read_table(spark, input_dir, "documents"), words=3, bits=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def passages_removed(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What is left of every document without all passages of 400 bytes and more that occur elsewhere too."""
+    left = repeats.remove_repeats(read_table(spark, input_dir, "documents"), length=400, keep_first=False)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda a, s: a + s.end - s.start)
+    return left.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
