@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import contamination, mixing, private_data, quality, repeats, simhash, token_files
+from cinelake.llm import contamination, mixing, pages, private_data, quality, repeats, simhash, token_files
 from cinelake.session import scratch_folder
 from cinelake.sources.tables import read_table
 
@@ -74,3 +74,8 @@ def passages_removed(spark: SparkSession, input_dir: str) -> DataFrame:
     return left.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.main_text(read_table(spark, input_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
