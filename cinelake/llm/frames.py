@@ -35,3 +35,14 @@ def free_name(df: DataFrame, base: str) -> str:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body uses it."""
     return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def bounded_sample(df: DataFrame, rows: int, count: int, *key: str) -> DataFrame:
+    """At most ``rows`` of the ``count`` rows of ``df``, those of the smallest hash of ``key``; reruns agree.
+
+    A threshold on the hash first leaves about twice as many as asked for, so what
+    tasks send on is bounded for the whole table, not for each task.
+    """
+    place, span = F.xxhash64(*key), 1 << 30
+    most = span if count <= 2 * rows else 2 * rows * span // count
+    return df.where(F.pmod(place, F.lit(span)) < most).orderBy(place, *key).limit(rows)

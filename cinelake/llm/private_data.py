@@ -106,18 +106,12 @@ def revealing_terms(rows: DataFrame, found: DataFrame) -> DataFrame:
     words = rows.select(
         F.col("doc_id").alias("_doc"), F.col("digest").alias("_digest"),
         F.posexplode(F.split(F.col("text"), WHITE_SPACE)).alias("place", "word"),
-    )
-    places = materialise(
-        words.withColumn("term", bare_word(F.col("word"))).join(candidates, "term").select("_doc", "_digest", "place", "term", "together"),
-        "private-places",
-    )
-    revealing = places.groupBy("term", "together").agg(F.count("*").alias("anywhere")).where(
-        -F.log2(F.col("together") / F.col("anywhere")) <= UNKNOWN_BITS
-    )
-    hits = (
-        places.join(revealing.select("term"), "term", "left_semi")
-        .groupBy("_doc", "_digest").agg(F.array_sort(F.collect_set("place")).alias("places"))
-    )
+    ).select("_doc", "_digest", "place", bare_word(F.col("word")).alias("term"))
+    # Most candidates are common words, so they are counted first and only revealing terms are located.
+    anywhere = words.join(candidates, "term").groupBy("term", "together").agg(F.count("*").alias("anywhere"))
+    revealing = materialise(anywhere.where(-F.log2(F.col("together") / F.col("anywhere")) <= UNKNOWN_BITS).select("term"), "private-revealing")
+    hits = words.join(revealing, "term").groupBy("_doc", "_digest").agg(F.array_sort(F.collect_set("place")).alias("places"))
+    hits = materialise(hits, "private-places")
     # Words are parted by single characters, so a word starts behind all words before it and one character each.
     word = F.split(F.col("text"), WHITE_SPACE)
     start = lambda p: F.length(F.array_join(F.slice(word, F.lit(1), p), " ")) + F.when(p > 0, 1).otherwise(0)
@@ -126,10 +120,8 @@ def revealing_terms(rows: DataFrame, found: DataFrame) -> DataFrame:
     span = lambda p: F.struct(
         F.lit("term").alias("kind"), (start(p) + inner(p)).alias("start"), (start(p) + inner(p) + F.length(bare(p))).alias("end"), bare(p).alias("value")
     )
-    texts = rows.select("doc_id", "digest", "text").dropDuplicates(["doc_id", "digest"])
-    return hits.join(texts, F.expr("_doc <=> doc_id AND _digest = digest")).select(
-        "_doc", "_digest", F.transform("places", span).alias("terms")
-    )
+    found = rows.join(hits, F.expr("_doc <=> doc_id AND _digest = digest"))
+    return found.select("_doc", "_digest", F.transform("places", span).alias("terms")).dropDuplicates(["_doc", "_digest"])
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.llm.frames import bounded_sample
+
 #: Labelled documents that training uses at most, chosen by a hash of their id.
 TRAINING_ROWS = 20_000
 TREES, DEPTH, BINS, RATE, PENALTY, LEAST_ROWS = 120, 4, 64, 0.15, 1.0, 10
@@ -116,17 +118,15 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> T
     At most ``rows`` labels are used, so their ids are small enough to broadcast.
     Documents without label, and labels without document or quality, are ignored.
     """
-    chosen = (
-        labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows)
-    )
+    known = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    chosen = bounded_sample(known, rows, known.count(), "doc_id", "quality")
 
     @F.pandas_udf("array<double>")
     def measure(texts: pd.Series) -> pd.Series:
         return texts.map(statistics)
 
-    known = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", measure("text").alias("x"))
-    data = sorted((r.doc_id, r.quality, r.x) for r in known.collect())
+    measured = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", measure("text").alias("x"))
+    data = sorted((r.doc_id, r.quality, r.x) for r in measured.collect())
     return train(np.array([r[2] for r in data]).reshape(len(data), len(STATISTICS)), np.array([r[1] for r in data], float))
 
 

@@ -31,7 +31,7 @@ from cinelake.llm.shingles import BASE, byte_values, mix, powers
 #: Bytes of an anchor (less for short matches) and of text that is hashed at once.
 GRAM, CHUNK = 32, 1 << 19
 #: Distinct cells per suffix array, on average, and of one anchor at most.
-BUCKET_CELLS, ANCHOR_CELLS = 10_000, 50_000
+BUCKET_CELLS, ANCHOR_CELLS = 3_000, 50_000
 CELLS = "doc_id long, digest long, at long, n int, anchor long, cell long"
 RANGES = "array<struct<start: int, end: int>>"
 
@@ -118,16 +118,28 @@ def pack(waiting: list[tuple], length: int) -> pa.RecordBatch:
 
 
 def suffix_ranks(data: np.ndarray, depth: int) -> np.ndarray:
-    """Rank of every suffix by its first ``depth`` (at least 4) bytes; equal starts have equal ranks."""
-    padded = np.concatenate([data, np.zeros(3, np.uint8)]).astype(np.uint64)
-    rank = sum(padded[k : k + len(data)] << np.uint64(24 - 8 * k) for k in range(4))
-    known = 4
-    while known < depth:
-        step = min(known, depth - known)
-        after = np.concatenate([rank[step:], np.zeros(min(step, len(rank)), np.uint64)])[: len(rank)]
-        rank = np.unique((rank << np.uint64(32)) | after, return_inverse=True)[1].astype(np.uint64)
-        known += step
-    return rank.astype(np.int64)
+    """Rank of every suffix by its first ``depth`` (at least 8) bytes; equal starts have equal ranks.
+
+    Each round joins the ranks of two or three neighbouring stretches, three where
+    their number of bits allows, and ranks the pairs or triples anew.
+    """
+    padded = np.concatenate([data, np.zeros(7, np.uint8)]).astype(np.uint64)
+    key = np.zeros(len(data), np.uint64)
+    for k in range(8):
+        key = key << np.uint64(8) | padded[k : k + len(data)]
+    known, bits = 8, max(1, len(data).bit_length())
+    while True:
+        rank = np.unique(key, return_inverse=True)[1].astype(np.uint64)
+        if known == depth:
+            return rank.astype(np.int64)
+        key, reach = rank, known
+        for _ in range(2 if 3 * bits <= 64 else 1):
+            if reach < depth:
+                reach = min(reach + known, depth)
+                after = np.zeros(len(rank), np.uint64)
+                after[: max(0, len(rank) - reach + known)] = rank[reach - known :]
+                key = key << np.uint64(bits) | after
+        known = reach
 
 
 def ranges(flags: np.ndarray) -> list[dict]:
@@ -246,7 +258,9 @@ def repeated_spans(
     kinds = materialise(
         cells.groupBy("anchor", "cell").agg(F.min(place).alias("first"), F.max("n").alias("n"), whole.alias("whole")), "repeat-kinds"
     )
-    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    # Where every cell of an anchor recurs as a whole, only the choice of a first copy asks for more.
+    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.bool_and("whole").alias("settled"))
+    several = several.where(F.col("kinds") > 1 if keep_first else (F.col("kinds") > 1) & ~F.col("settled")).drop("settled")
     wanted = materialise(kinds.join(several, "anchor").select("first.*", "n", "anchor", "cell", "kinds"), "repeat-wanted")
     by_document = wanted.groupBy("doc_id", "digest").agg(F.collect_list(F.struct("at", "n", "anchor", "cell", "kinds")).alias("wanted"))
     by_document = by_document.toDF("_doc", "_digest", "wanted")

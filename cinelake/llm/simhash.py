@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.llm.components import connected_components
-from cinelake.llm.frames import free_name, materialise
+from cinelake.llm.frames import bounded_sample, free_name, materialise
 
 SHINGLE_WORDS, MOST_BITS = 3, 3
 #: Distinct fingerprints that the upper tree is grown on, and about how many points a shard gets.
-SAMPLE_POINTS, SHARD_POINTS = 50_000, 8_192
+SAMPLE_POINTS, SHARD_POINTS = 50_000, 32_768
 LEAF_POINTS = 1_024
 
 
@@ -138,7 +138,7 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, bits: int
     )
     points = materialise(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "simhash-points")
     count = points.count()
-    sample = points.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(SAMPLE_POINTS).toPandas()["fingerprint"]
+    sample = bounded_sample(points.select("fingerprint"), SAMPLE_POINTS, count, "fingerprint").toPandas()["fingerprint"]
     sample = np.array(sample, np.int64).view(np.uint64)
     tree = grow(sample, max(32, SHARD_POINTS * len(sample) // max(1, count)), bits)
 

@@ -33,11 +33,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinelake.llm.frames import bounded_sample
+
 #: Text bytes per shard; a shard is one task's work.
 SHARD_BYTES = 80_000_000
-#: The dictionary learns from this many documents of at most this many characters,
+#: The dictionary learns from this many documents of at most this many bytes,
 #: the documents that gain from it.  It affects only the size of the files.
-SAMPLE_DOCUMENTS, SAMPLE_CHARS, DICTIONARY_BYTES = 1_000, 2_000, 64 * 1024
+SAMPLE_DOCUMENTS, SAMPLE_BYTES, DICTIONARY_BYTES = 1_000, 2_000, 64 * 1024
 #: Words whose ids a task remembers at once.
 MEMO_WORDS = 1_000_000
 
@@ -87,14 +89,17 @@ class TextEncoder:
         if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
         new = [w for w in words if w not in self.memo]
-        tails = {w[len(w.rstrip(self.PUNCTUATION)):] for w in new} - self.memo.keys()
-        self.memo.update(zip(tails, self.whole(list(tails)), strict=True))
+        tails = [t for t in {w[len(w.rstrip(self.PUNCTUATION)):] for w in new} if t not in self.memo]
+        self.memo.update(zip(tails, self.whole(tails), strict=True))
         tokenize, rest = self.tokenizer.model.tokenize, []
         for word in new:
             letters = word.rstrip(self.PUNCTUATION)
-            if letters.isalpha() and letters == letters.lower() and unicodedata.is_normalized("NFC", letters):
+            if letters in self.memo:
+                self.memo[word] = self.memo[letters] + self.memo[word[len(letters):]]
+            elif letters.isalpha() and letters == letters.lower() and unicodedata.is_normalized("NFC", letters):
                 spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.characters)
-                self.memo[word] = self.packed([t.id for t in tokenize(spelled)]) + self.memo[word[len(letters):]]
+                self.memo[letters] = self.packed([t.id for t in tokenize(spelled)])
+                self.memo[word] = self.memo[letters] + self.memo[word[len(letters):]]
             elif word not in self.memo:
                 rest.append(word)
         self.memo.update(zip(rest, self.whole(rest), strict=True))
@@ -139,12 +144,10 @@ def write_token_files(
     """
     spark = documents.sparkSession
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(1, -(-size // shard_bytes))
-    sample = (
-        rows.where(F.length("text").between(1, SAMPLE_CHARS))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLE_DOCUMENTS).collect()
-    )
+    short = F.octet_length("text").between(1, SAMPLE_BYTES)
+    size, count = rows.agg(F.sum(F.octet_length("text")), F.count_if(short)).first()
+    shards = max(1, -(-(size or 0) // shard_bytes))
+    sample = bounded_sample(rows.where(short), SAMPLE_DOCUMENTS, count, "doc_id", "text").collect()
     encoder = TextEncoder(vocabulary, end_id, words_apart)
     dictionary = train_dictionary(encoder.encode([r.text for r in sample]))
     store, root = open_folder(folder)
