@@ -7,23 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.session import scratch_folder
+from cinelake.sources.lake import materialise
+
+__all__ = ["WHITE_SPACE", "bounded_sample", "free_name", "let", "materialise"]
 
 #: The white space that separates words, as a regular expression class.
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 
 
-def materialise(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a frame to a fresh folder of the shared checkpoint area and read it back.
-
-    This cuts the lineage, survives lost executors and lets later scans read only
-    the columns they use.
-    """
-    path = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def free_name(df: DataFrame, base: str) -> str:
     """``base``, lengthened until no column of ``df`` has that name in any letter case."""
     taken = {c.lower() for c in df.columns}
