@@ -15,12 +15,18 @@ def _col(c: str | Column) -> Column:
 
 def is_json_object(body: str | Column) -> Column:
     """True when the text parses as one JSON object; false for null, truncated text, arrays or scalars."""
-    return F.coalesce(F.json_object_keys(_col(body)).isNotNull(), F.lit(False))
+    text = _col(body)
+    # Spark reads only the first value, so text behind it shows as a broken or longer object around it.
+    alone = F.json_object_keys(F.concat(F.lit('{"body":'), text, F.lit(',"~end":0}'))) == F.array(F.lit("body"), F.lit("~end"))
+    # Spark also takes single quotes; in JSON they stand only inside double-quoted text.
+    outside = F.regexp_replace(text, r'"(?:[^"\\]|\\.)*+"', "")
+    quoted = F.contains(text, F.lit("'")) & F.contains(outside, F.lit("'"))
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & ~quoted, F.lit(False))
 
 
 def parse(body: str | Column, schema: T.StructType) -> Column:
     """Typed document: fields read by name; absent fields and values of the wrong type are null."""
-    return F.from_json(_col(body), schema, {"mode": "PERMISSIVE"})
+    return F.from_json(_col(body), schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
 
 
 def parse_detail(body: str | Column) -> Column:

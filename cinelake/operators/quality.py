@@ -123,9 +123,10 @@ def approx_distinct_names_per_genre(export: DataFrame, lg_config_k: int = 14) ->
     out exact; with ``lg_config_k = 14`` the relative error of large counts is
     about 0.8%.
     """
+    # Sketches pass over empty text, so every name gets a letter in front.
     return (
         export.select("nomeArtista", F.explode(genre_tokens("genero")).alias("genero"))
         .groupBy("genero")
-        .agg(F.hll_sketch_agg("nomeArtista", lg_config_k).alias("sketch"))
+        .agg(F.hll_sketch_agg(F.concat(F.lit("n"), "nomeArtista"), lg_config_k).alias("sketch"))
         .select("genero", F.hll_sketch_estimate("sketch").alias("n_artists"))
     )

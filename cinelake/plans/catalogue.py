@@ -11,7 +11,7 @@ from cinelake.operators import refined as refine
 from cinelake.operators.ranking import top_k, top_k_per_group
 from cinelake.plans import upsert
 from cinelake.plans.selection import catalogue_selection
-from cinelake.session import lake_for
+from cinelake.session import lake_for, scratch_folder
 from cinelake.sources import tables
 from cinelake.sources.lake import Lake, run_concurrently
 
@@ -129,24 +129,21 @@ def approx_distinct_artists_per_genre(spark: SparkSession, input_dir: str) -> Da
     return quality.approx_distinct_names_per_genre(tables.film_export(spark, input_dir))
 
 
-def _upsert_root(spark: SparkSession, input_dir: str) -> str:
-    return lake_for(spark, input_dir, "catalogue") + "/refined/upsert_movies"
+def upsert_refined_movies(spark: SparkSession, input_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the detail responses into the refined film table at ``root``, one landing date at a time.
 
-
-def upsert_refined_movies(spark: SparkSession, input_dir: str, released: DataFrame | None = None) -> DataFrame:
-    """Merge every ingest date of the detail responses into the incremental refined film table.
-
-    Dates already merged by an earlier run are skipped; re-merging would not
-    change the table either.  Returns the final table.
+    Each date is one commit, so a run that stops keeps the dates it has merged and
+    the next run goes on behind them.  Without ``root`` a new table is started.
+    Returns the final table.
     """
-    if released is None:
-        released = catalogue_selection(spark, input_dir).released
-    root = _upsert_root(spark, input_dir)
+    root = root or scratch_folder(spark, "refined-upsert")
     # Landing dates come from the response table's date column, without parsing a body.
     landed = [r[0] for r in tables.detail_responses(spark, input_dir).select("ingest_date").distinct().collect()]
     merged = set(upsert.current_version(spark, root)[2])
-    table = upsert.merge_dates(spark, released, root, sorted(d for d in landed if d not in merged))
-    return upsert.final_table(table)
+    released = catalogue_selection(spark, input_dir, share=True).released
+    for day in sorted(d for d in landed if d not in merged):
+        upsert.merge_dates(spark, released, root, [day])
+    return upsert.final_table(upsert.merge_dates(spark, released, root, []))
 
 
 def source_rating_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -158,7 +155,7 @@ def source_rating_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
         .groupBy("imdb_id")
         .agg(F.expr("avg(DISTINCT rating)").alias("csv_rating"))
     )
-    api = upsert_refined_movies(spark, input_dir).where(F.col("vote_average").isNotNull()).select(
+    api = upsert.latest_films(catalogue_selection(spark, input_dir).released).where(F.col("vote_average").isNotNull()).select(
         "imdb_id", F.col("vote_average").alias("api_rating")
     )
     return csv.join(api, "imdb_id").select(
@@ -169,7 +166,7 @@ def source_rating_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
 def approx_popularity_quantiles_per_genre(spark: SparkSession, input_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of film popularity per API genre (mergeable summaries)."""
     s = catalogue_selection(spark, input_dir, share=True)
-    films = upsert_refined_movies(spark, input_dir, s.released).where(F.col("popularity").isNotNull()).select(
+    films = upsert.latest_films(s.released).where(F.col("popularity").isNotNull()).select(
         "imdb_id", "popularity")
     pairs = s.movie_genres
     return (

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.operators import refined, trusted
 from cinelake.operators.credits import cast_ids
-from cinelake.session import checkpoint_root
 from cinelake.sources import tables
+from cinelake.sources.lake import materialise
 
 DEFAULT_PERSON_ID = 424242
 DEFAULT_ARTIST = "Liora Vantessa"
@@ -27,7 +27,7 @@ class Selection:
 
     The kept API rows feed the films, the genre dimension and the bridge.  A job
     that uses more than one of them sets ``share``: the rows are then parsed from
-    JSON once and checkpointed to the shared checkpoint folder, and every consumer
+    JSON once and written to the shared checkpoint folder, and every consumer
     reads that copy instead of scanning and parsing the response bodies again.  A
     job with a single consumer reads the bodies directly and writes nothing.
     """
@@ -40,8 +40,7 @@ class Selection:
     def released(self) -> DataFrame:
         if not self.share:
             return self.parsed
-        checkpoint_root(self.parsed.sparkSession)
-        return self.parsed.checkpoint(eager=True)
+        return materialise(self.parsed, "released")
 
     @cached_property
     def csv_movies(self) -> DataFrame:
@@ -92,6 +91,9 @@ def artist_selection(
     persons = tables.person_credit_responses(spark, input_dir).where(f"person_id = {int(person_id)}")
     film_ids = cast_ids(persons).select("movie_id").distinct()
     details = tables.detail_responses(spark, input_dir).join(film_ids, "movie_id", "left_semi")
+    # Stored before any body is parsed: Spark would otherwise move the JSON filters
+    # below the join and parse the whole catalogue to keep one performer's films.
+    details = materialise(details.where("http_status = 200"), "performer-details")
     return Selection(
         parsed=trusted.released_rows(details),
         export_rows=trusted.artist_rows(tables.film_export(spark, input_dir), artist),

@@ -18,7 +18,7 @@ from cinelake.operators.credits import cast_ids
 from cinelake.plans import artist as artist_jobs
 from cinelake.plans import landing
 from cinelake.plans.selection import DEFAULT_ARTIST, DEFAULT_PERSON_ID
-from cinelake.session import lake_for
+from cinelake.session import checkpoint_root, lake_for
 from cinelake.sources import responses, tables
 from cinelake.sources.lake import Lake, row_counts, run_concurrently
 
@@ -116,6 +116,7 @@ def api_details_to_trusted(spark: SparkSession, input_dir: str, from_raw: bool =
         released = trusted.keep_released(docs).drop("movie_id")
     else:
         released = trusted.released_rows(tables.detail_responses(spark, input_dir)).drop("movie_id")
+    checkpoint_root(spark)
     released = released.checkpoint(eager=True)
     run_concurrently([
         lambda: lake.write(trusted.api_movies(released), "trusted", "api_movies", partition_by=["ingest_date"]),

@@ -118,6 +118,11 @@ def merge_dates(spark: SparkSession, released: DataFrame, root: str, dates: list
     return spark.read.parquet(out_folder)
 
 
+def latest_films(released: DataFrame) -> DataFrame:
+    """What the table holds after every date of ``released`` is merged, without storing it."""
+    return final_table(merge(None, _candidates(released)))
+
+
 def _empty(spark: SparkSession) -> DataFrame:
     schema = "imdb_id string, original_title string, popularity double, vote_count bigint, vote_average double, " \
              "release_date date, budget bigint, revenue bigint, last_ingest_date date, release_text string"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 import tempfile
 import uuid
 
@@ -68,40 +70,15 @@ def lake_root(spark: SparkSession) -> str:
     return checkpoint_root(spark) + "/cinelake-lake"
 
 
-def input_fingerprint(spark: SparkSession, input_dir: str) -> str:
-    """Total bytes, file count and modification time of the input folder, from one metadata call.
-
-    A lake built from a folder whose content was replaced gets a new key, so
-    incremental tables never mix two versions of the input.
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(input_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return "missing"
-    summary = fs.getContentSummary(path)
-    modified = fs.getFileStatus(path).getModificationTime()
-    return f"{summary.getLength()}-{summary.getFileCount()}-{modified}"
-
-
-def input_tag(spark: SparkSession, input_dir: str) -> str:
-    """Stable folder name for one version of an input drop: base name and a short hash of path and fingerprint."""
-    import hashlib
-    import os
-
-    path = input_dir.rstrip("/")
-    key = f"{path}|{input_fingerprint(spark, path)}"
-    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
-    return f"{os.path.basename(path) or 'input'}-{digest}"
-
-
 def lake_for(spark: SparkSession, input_dir: str, scope: str) -> str:
-    """Lake folder of one scope (zones, catalogue, a performer) built from one input drop.
+    """Lake folder of one scope (zones, catalogue, a performer) built from one input folder.
 
-    Reruns over the same input replace their own tables; different inputs, or a
-    replaced version of the same folder, never share a table.
+    The folder is named by the input's path alone, so it stays the same as days land
+    in the input.  Reruns replace the tables they write.
     """
-    return f"{lake_root(spark)}/{input_tag(spark, input_dir)}/{scope}"
+    path = input_dir.rstrip("/")
+    digest = hashlib.sha1(path.encode("utf-8")).hexdigest()[:12]
+    return f"{lake_root(spark)}/{os.path.basename(path) or 'input'}-{digest}/{scope}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

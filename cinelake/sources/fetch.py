@@ -60,15 +60,15 @@ def fetch(
     path_template: str,
     transport: Transport,
     params: dict | None = None,
-    partitions: int | None = None,
+    partitions: int = 32,
     retries: int = 2,
     backoff_s: float = 0.5,
 ) -> DataFrame:
     """One row per request attempt for every distinct id in ``ids[key]``."""
     query = dict(params or {})
     distinct = ids.select(F.col(key).cast("bigint").alias(key)).where(F.col(key).isNotNull()).distinct()
-    if partitions:
-        distinct = distinct.repartition(partitions, key)
+    # An explicit number keeps adaptive execution from merging a short id list into one task.
+    distinct = distinct.repartition(partitions, key)
 
     def request_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -13,10 +13,16 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.paths import snapshot_path
+from cinelake.session import scratch_folder
+
+
+#: Ends the name of the folder beside a partitioned table that holds an empty file with its columns.
+COLUMNS_SUFFIX = ".columns"
 
 
 @dataclass(frozen=True)
@@ -34,10 +40,15 @@ class Lake:
     def write(self, df: DataFrame, zone: str, table: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replace a table, or only the partitions present in ``df`` when partitioned."""
         path = self.path(zone, table)
+        if partition_by:
+            # Rows of one partition meet in few tasks, large partitions in several, so files stay few.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
             writer.save(path)
+            # A partitioned table without rows has no files, so its columns are kept beside the data.
+            df.limit(0).write.mode("overwrite").parquet(f"{path}{COLUMNS_SUFFIX}")
             return self.read(zone, table)
         writer.save(path)
         # The written schema is known, so reading back needs no footer scan.
@@ -50,7 +61,12 @@ class Lake:
         return self.read(zone, table)
 
     def read(self, zone: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(zone, table))
+        try:
+            return self.spark.read.parquet(self.path(zone, table))
+        except AnalysisException as err:
+            if err.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return self.spark.read.parquet(f"{self.path(zone, table)}{COLUMNS_SUFFIX}")
 
     def read_date(self, zone: str, table: str, day: dt.date, column: str = "ingest_date") -> DataFrame:
         """One dated snapshot of a partitioned table; the date filter prunes partitions at planning."""
@@ -62,15 +78,31 @@ class Lake:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         location = self.path(zone, table).replace("'", "\\'")
-        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.read(zone, table).schema) if self._is_empty(zone, table) else ""
+        self.spark.sql(f"CREATE TABLE {qualified} {f'({columns})' if columns else ''} USING parquet LOCATION '{location}'")
         if self._is_partitioned(qualified):
             self.spark.catalog.recoverPartitions(qualified)
         return qualified
 
+    def _is_empty(self, zone: str, table: str) -> bool:
+        """Whether the table has no data files, from which its columns could be read."""
+        return all(f"{COLUMNS_SUFFIX}/" in f for f in self.read(zone, table).inputFiles())
+
     def _is_partitioned(self, qualified: str) -> bool:
         return any(c.isPartition for c in self.spark.catalog.listColumns(qualified))
 
 
+def materialise(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a frame to a fresh folder of the shared checkpoint area and read it back.
+
+    This cuts the lineage, survives lost executors and lets later scans read only
+    the columns they use.
+    """
+    path = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def row_counts(spark: SparkSession, tables: list[tuple[str, str]]) -> DataFrame:
     """Row count of each registered ``(database, table)`` through its catalog name, in one job."""
     parts = [

@@ -30,8 +30,8 @@ def classify(responses: DataFrame) -> DataFrame:
 
 
 def accepted(responses: DataFrame) -> DataFrame:
-    """Only the accepted rows, repeats kept."""
-    return classify(responses).where(F.col("accepted")).drop("reason", "accepted")
+    """Only the accepted rows, repeats kept; the status filter reaches the scan."""
+    return classify(responses.where(F.col("http_status") == 200)).where(F.col("accepted")).drop("reason", "accepted")
 
 
 def split_fetch_failures(responses: DataFrame, key: str = "movie_id") -> DataFrame:

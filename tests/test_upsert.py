@@ -36,14 +36,16 @@ def test_merge_stopped_before_commit_is_invisible(spark, data_root, tmp_path):
     assert upsert.merge_dates(spark, released, root).count() == first.count()
 
 
-def test_replaced_input_gets_a_fresh_lake(spark, tmp_path):
-    from cinelake.session import lake_for
+def test_a_table_continues_and_a_new_one_starts_afresh(spark, tmp_path):
+    """Made-up responses: a rerun over a replaced input of equal size gives the new rows."""
+    from cinelake.plans.catalogue import upsert_refined_movies
     from inputs import response, write_input
 
-    folder = str(tmp_path / "drop")
-    write_input(spark, folder, details=[response(1, {"id": 1, "imdb_id": "tt1", "status": "Released"})])
-    first = lake_for(spark, folder, "catalogue")
-    assert lake_for(spark, folder, "catalogue") == first
-    write_input(spark, folder, details=[response(1, {"id": 1, "imdb_id": "tt1", "status": "Released"}),
-                                        response(2, {"id": 2, "imdb_id": "tt2", "status": "Released"})])
-    assert lake_for(spark, folder, "catalogue") != first
+    film = lambda i, title: {"id": i, "imdb_id": f"tt{i}", "status": "Released", "original_title": title}
+    titles = lambda df: sorted(r.original_title for r in df.collect())
+    folder, root = str(tmp_path / "drop"), str(tmp_path / "table")
+    write_input(spark, folder, details=[response(1, film(1, "aa"))])
+    assert titles(upsert_refined_movies(spark, folder, root)) == ["aa"]
+    write_input(spark, folder, details=[response(1, film(1, "ab")), response(2, film(2, "bb"))])
+    assert titles(upsert_refined_movies(spark, folder)) == ["ab", "bb"]
+    assert upsert.current_version(spark, root)[0] == 1
