@@ -15,9 +15,9 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.plans import adhoc_sql, artist, audits, catalogue, landing, refresh, trusted_zone
+from cinelake.plans import adhoc_sql, artist, audits, catalogue, films, landing, people, refresh, trusted_zone
 
-PLAN_MODULES = (artist, trusted_zone, catalogue, audits, landing, adhoc_sql, refresh)
+PLAN_MODULES = (artist, trusted_zone, catalogue, audits, landing, adhoc_sql, refresh, people, films)
 
 
 def available_jobs() -> dict:

@@ -140,6 +140,8 @@ def artist_lake(spark: SparkSession, input_dir: str, person_id: int = DEFAULT_PE
 
 REFINED_TABLES = ("movies", "movie_values", "genres", "movie_genres")
 TRUSTED_TABLES = ("csv_movies", "api_movies")
+# The catalog's ``trusted`` database holds the shared zones; a performer's own trusted tables stand apart.
+TRUSTED_DATABASE = "performer_trusted"
 
 
 def artist_refined_build(
@@ -153,8 +155,8 @@ def artist_refined_build(
 
     Writes trusted ``csv_movies`` and ``api_movies`` (by ingest date) and refined
     ``movies``, ``movie_values``, ``genres`` and ``movie_genres`` under the
-    performer's lake root, registers them in databases ``trusted`` and
-    ``refined``, and returns the refined films read back.  The reconciliation
+    performer's lake root, registers them in databases
+    ``performer_trusted`` and ``refined``, and returns the refined films read back.  The reconciliation
     count is stored as refined table ``reconciliation``.
     """
     s = artist_selection(spark, input_dir, person_id, artist, share=True)
@@ -180,7 +182,7 @@ def artist_refined_build(
     ])
     if register:
         run_concurrently(
-            [lambda n=name: lake.register("trusted", n, "trusted", n) for name in TRUSTED_TABLES]
+            [lambda n=name: lake.register(TRUSTED_DATABASE, n, "trusted", n) for name in TRUSTED_TABLES]
             + [lambda n=name: lake.register("refined", n, "refined", n) for name in REFINED_TABLES]
         )
     return lake.read("refined", "movies")

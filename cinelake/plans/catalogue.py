@@ -10,7 +10,7 @@ from cinelake.operators import analyses, quality
 from cinelake.operators import refined as refine
 from cinelake.operators.ranking import top_k, top_k_per_group
 from cinelake.plans import upsert
-from cinelake.plans.selection import catalogue_selection
+from cinelake.plans.selection import Selection, catalogue_selection
 from cinelake.session import lake_for, scratch_folder
 from cinelake.sources import tables
 from cinelake.sources.lake import Lake, run_concurrently
@@ -26,8 +26,11 @@ def catalogue_refined_build(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Each rerun replaces the four tables; the refined films are returned read back.
     """
-    s = catalogue_selection(spark, input_dir, share=True)
-    lake = catalogue_lake(spark, input_dir)
+    return write_refined(catalogue_selection(spark, input_dir, share=True), catalogue_lake(spark, input_dir))
+
+
+def write_refined(s: Selection, lake: Lake) -> DataFrame:
+    """Write the four refined tables of a selection; returns the refined films read back."""
     kept = lake.write(s.kept, "refined", "kept_rows")
     run_concurrently([
         lambda: lake.write(refine.refined_movies(kept), "refined", "movies"),

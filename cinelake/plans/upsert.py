@@ -95,13 +95,25 @@ def merge(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     )
 
 
+def commit(spark: SparkSession, root: str, table: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """Write ``table`` as the next version at ``root``, record ``dates`` as merged, and return it read back."""
+    seq, _, _ = current_version(spark, root)
+    folder = f"{root}/data/{uuid.uuid4().hex}"
+    table.write.mode("errorifexists").parquet(folder)
+    entry = spark.createDataFrame(
+        [(seq + 1, folder, sorted(dates), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _COMMIT_SCHEMA
+    )
+    entry.coalesce(1).write.mode("append").parquet(f"{root}/commits")
+    return spark.read.schema(table.schema).parquet(folder)
+
+
 def merge_dates(spark: SparkSession, released: DataFrame, root: str, dates: list[dt.date] | None = None) -> DataFrame:
     """Merge the kept API rows of ``dates`` (default: every date not merged yet) into the table at ``root``.
 
     Returns the table after the merge.  Dates already merged may be merged again;
     the result does not change.
     """
-    seq, folder, merged = current_version(spark, root)
+    _, folder, merged = current_version(spark, root)
     if dates is None:
         present = [r[0] for r in released.select("ingest_date").distinct().collect()]
         dates = sorted(d for d in present if d not in set(merged))
@@ -109,13 +121,7 @@ def merge_dates(spark: SparkSession, released: DataFrame, root: str, dates: list
         return spark.read.parquet(folder) if folder else _empty(spark)
     incoming = _candidates(released.where(F.col("ingest_date").isin(list(dates))))
     current = spark.read.parquet(folder) if folder else None
-    out_folder = f"{root}/data/{uuid.uuid4().hex}"
-    merge(current, incoming).write.mode("errorifexists").parquet(out_folder)
-    commit = spark.createDataFrame(
-        [(seq + 1, out_folder, sorted(dates), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _COMMIT_SCHEMA
-    )
-    commit.coalesce(1).write.mode("append").parquet(f"{root}/commits")
-    return spark.read.parquet(out_folder)
+    return commit(spark, root, merge(current, incoming), dates)
 
 
 def latest_films(released: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -92,11 +93,15 @@ def fetch(
     return distinct.mapInPandas(request_all, response_schema(key))
 
 
-def fetch_and_land(responses: DataFrame, path: str, ingest_date: dt.date | None = None) -> DataFrame:
-    """Write fetched responses once, partitioned by landing date, and return them read back."""
+def fetch_and_land(responses: DataFrame, path: str, ingest_date: dt.date | None = None, batch: str | None = None) -> DataFrame:
+    """Write fetched responses once, by landing date and batch, and return all that has landed at ``path``.
+
+    Each call is a batch of its own, so several landings on one day add up.  A caller
+    that may repeat a landing names its ``batch``; the repeat then replaces it.
+    """
     day = F.lit(ingest_date) if ingest_date else utc_date("fetched_at")
-    responses.withColumn("ingest_date", day).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("ingest_date").parquet(path)
+    responses.withColumn("ingest_date", day).withColumn("batch", F.lit(f"b-{batch or uuid.uuid4().hex}")).write.mode(
+        "overwrite"
+    ).option("partitionOverwriteMode", "dynamic").partitionBy("ingest_date", "batch").parquet(path)
     spark = responses.sparkSession
-    return spark.read.parquet(path).withColumn("ingest_date", F.col("ingest_date").cast("date"))
+    return spark.read.parquet(path).drop("batch").withColumn("ingest_date", F.col("ingest_date").cast("date"))

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cinelake.operators.refined import genre_pairs
 from cinelake.operators.trusted import released_rows
+from cinelake.streaming import batches
 from cinelake.streaming.sources import response_stream, trigger_options
 
 
@@ -38,7 +39,7 @@ def start(
     out = f"{output_root}/genre_film_counts"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        batches.write_batch(batch, out, batch_id, _current)
 
     return (
         counts.writeStream.outputMode("update")
@@ -52,7 +53,11 @@ def start(
 
 def read_counts(spark: SparkSession, output_root: str) -> DataFrame:
     """Current count per genre: the row of the latest batch that updated it."""
-    written = spark.read.parquet(f"{output_root}/genre_film_counts")
-    return written.groupBy("genero_id").agg(
-        F.max_by("n_movies", "batch_id").cast("bigint").alias("n_movies")
+    return _current(batches.read_batches(spark, f"{output_root}/genre_film_counts")).select("genero_id", "n_movies")
+
+
+def _current(rows: DataFrame) -> DataFrame:
+    """Each genre's row of its latest batch."""
+    return rows.groupBy("genero_id").agg(
+        F.max_by("n_movies", "batch_id").cast("bigint").alias("n_movies"), F.max("batch_id").alias("batch_id")
     )

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cinelake.functions.documents import parse_person_credits
 from cinelake.sources.responses import accepted
+from cinelake.streaming import batches
 from cinelake.streaming.sources import response_stream, trigger_options
 
 
@@ -42,7 +43,7 @@ def start(
             F.col("c.id").alias("movie_id"),
             F.col("c.character").alias("character"),
         )
-        rows.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        batches.write_batch(rows, out, batch_id, _current)
 
     return (
         latest.writeStream.outputMode("update")
@@ -56,10 +57,10 @@ def start(
 
 def read_cast_ids(spark: SparkSession, output_root: str) -> DataFrame:
     """Current cast rows: for each person, the rows of the latest batch that emitted the person."""
-    rows = spark.read.parquet(f"{output_root}/person_cast_rows")
-    current = rows.groupBy("person_id").agg(F.max("batch_id").alias("batch_id"))
-    return (
-        rows.join(current, ["person_id", "batch_id"])
-        .where(F.col("cast_position").isNotNull())
-        .select("person_id", "cast_position", "movie_id", "character")
-    )
+    rows = _current(batches.read_batches(spark, f"{output_root}/person_cast_rows"))
+    return rows.where(F.col("cast_position").isNotNull()).select("person_id", "cast_position", "movie_id", "character")
+
+
+def _current(rows: DataFrame) -> DataFrame:
+    """Each person's rows of the latest batch that holds the person."""
+    return rows.join(rows.groupBy("person_id").agg(F.max("batch_id").alias("batch_id")), ["person_id", "batch_id"])

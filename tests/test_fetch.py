@@ -1,5 +1,6 @@
 """The fetch step with a made-up transport: retries, failures and one row per attempt."""
 
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
@@ -39,3 +40,13 @@ def test_fetch_records_every_attempt(spark, tmp_path):
     assert sorted(r.movie_id for r in latest) == [1, 3]
     assert "Ação" in latest[0].body and "pt-BR" in latest[0].body
     assert landed.where(F.col("ingest_date").isNull()).count() == 0
+
+
+def test_landings_of_one_day_add_up(spark, tmp_path):
+    """A repeated batch replaces itself; the API is made up."""
+    land = lambda i, batch=None: fetch_and_land(
+        fetch(spark.createDataFrame([(i,)], "movie_id bigint"), "movie_id", "movie/{id}", lambda p, q: (200, "{}"), partitions=2),
+        str(tmp_path / "raw"), dt.date(2023, 11, 1), batch)
+    land(1)
+    land(2, "evening")
+    assert sorted(r.movie_id for r in land(3, "evening").collect()) == [1, 3]
