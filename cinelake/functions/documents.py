@@ -24,9 +24,34 @@ def is_json_object(body: str | Column) -> Column:
     return F.coalesce(F.json_object_keys(text).isNotNull() & alone & ~quoted, F.lit(False))
 
 
+def untyped_texts(kind: T.DataType) -> T.DataType:
+    """The type with variants in place of texts: read as text, a JSON number or object would pass for one."""
+    if isinstance(kind, T.StringType):
+        return T.VariantType()
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(untyped_texts(kind.elementType))
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, untyped_texts(f.dataType)) for f in kind])
+    return kind
+
+
+def only_texts(value: Column, kind: T.DataType) -> Column:
+    """A value read as ``untyped_texts(kind)`` in its declared type; where text is declared, all else is null."""
+    if isinstance(kind, T.StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda v: only_texts(v, kind.elementType))
+    if isinstance(kind, T.StructType):
+        fields = [only_texts(value.getField(f.name), f.dataType).alias(f.name) for f in kind]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return value
+
+
 def parse(body: str | Column, schema: T.StructType) -> Column:
     """Typed document: fields read by name; absent fields and values of the wrong type are null."""
-    return F.from_json(_col(body), schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
+    doc = F.from_json(_col(body), untyped_texts(schema), {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
+    # Inside an array's transform the body is parsed once, however many fields are used.
+    return F.transform(F.array(doc), lambda d: only_texts(d, schema))[0]
 
 
 def parse_detail(body: str | Column) -> Column:

@@ -53,11 +53,8 @@ def value_drift(detail_responses: DataFrame) -> DataFrame:
     Rows are ordered by fetch time; among rows fetched at the same instant the body
     that sorts last is taken, for the first document as for the latest.
     """
-    doc = parse_detail("body")
-    rows = accepted(detail_responses).select(
-        "movie_id", "fetched_at", "body",
-        doc.getField("popularity").alias("popularity"),
-        doc.getField("vote_count").alias("vote_count"),
+    rows = accepted(detail_responses).withColumn("doc", parse_detail("body")).select(
+        "movie_id", "fetched_at", "body", "doc.popularity", "doc.vote_count"
     )
     per_film = rows.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_accepted"),

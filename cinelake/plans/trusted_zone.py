@@ -41,13 +41,12 @@ def person_credits_to_cast_ids(spark: SparkSession, input_dir: str) -> DataFrame
 def latest_detail_per_movie(spark: SparkSession, input_dir: str) -> DataFrame:
     """Newest accepted detail document per requested film id, with the number of accepted rows."""
     latest = responses.latest_accepted(tables.detail_responses(spark, input_dir), "movie_id")
-    doc = parse_detail("body")
-    return latest.select(
+    return latest.withColumn("doc", parse_detail("body")).select(
         "movie_id",
-        doc.getField("imdb_id").alias("imdb_id"),
-        doc.getField("status").alias("status"),
-        doc.getField("popularity").alias("popularity"),
-        doc.getField("vote_count").alias("vote_count"),
+        "doc.imdb_id",
+        "doc.status",
+        "doc.popularity",
+        "doc.vote_count",
         "fetched_at",
         "ingest_date",
         "n_accepted",

@@ -9,6 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from cinelake import schemas
+from cinelake.functions.documents import parse_detail, to_json_keep_nulls
 from cinelake.plans import landing
 from cinelake.sources.responses import classify
 
@@ -36,13 +37,22 @@ def test_json_roundtrip_keeps_values(spark, data_root):
         assert set(doc) == set(DECLARED)
     non_ascii = [r.json for r in rows if any(ord(ch) > 127 for ch in r.json)]
     assert non_ascii and all("\\u00" not in j for j in non_ascii[:50])
-    reparsed = out.select(F.from_json("json", schemas.MOVIE_DETAIL).alias("a"))
-    original = landing.json_roundtrip(spark, folder)
-    assert reparsed.count() == original.count()
+    again = out.select("json", to_json_keep_nulls(parse_detail("json")).alias("again"))
+    assert all(r.json == r.again for r in again.collect())
+
+
+def test_only_texts_fill_text_fields(spark):
+    bodies = ['{"id":1,"imdb_id":123,"title":"a","status":true,"overview":{"a":1},"popularity":"NaN","genres":[{"id":1,"name":5},{"id":"x","name":"b"}]}',
+              '{"id":2,"genres":"x"}', "[1]"]
+    docs = [r[0] for r in spark.createDataFrame([(b,) for b in bodies], "body string").select(parse_detail("body")).collect()]
+    first = docs[0].asDict(recursive=True)
+    assert {k: v for k, v in first.items() if v is not None} == {
+        "id": 1, "title": "a", "genres": [{"id": 1, "name": None}, {"id": None, "name": "b"}]}
+    assert docs[1].id == 2 and docs[1].genres is None
+    assert docs[2] is None or docs[2].id is None
 
 
 def test_declared_fields_equal_body_fields(spark, data_root):
-    from cinelake.functions.documents import parse_detail
     from cinelake.sources import responses, tables
 
     folder = os.path.join(data_root, "sf0.001")
