@@ -63,7 +63,8 @@ class TextEncoder:
 
     With ``words_apart`` each distinct word is encoded once and remembered.  That
     is right for vocabularies that ignore case and white space and never join
-    letters with other characters, and several times faster there.
+    letters or digits with other characters, and several times faster there.
+    Texts that hold a control string of the vocabulary are encoded as a whole.
     """
 
     PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
@@ -75,6 +76,7 @@ class TextEncoder:
         self.width = 2 if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
         self.end = b"" if end_id is None else end_id.to_bytes(self.width, "little")
         self.words_apart = words_apart
+        self.control = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.memo: dict[str, bytes] = {}
         self.characters = byte_characters()
 
@@ -94,14 +96,16 @@ class TextEncoder:
         tokenize, rest = self.tokenizer.model.tokenize, []
         for word in new:
             letters = word.rstrip(self.PUNCTUATION)
-            if letters in self.memo:
-                self.memo[word] = self.memo[letters] + self.memo[word[len(letters):]]
-            elif letters.isalpha() and letters == letters.lower() and unicodedata.is_normalized("NFC", letters):
-                spelled = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.characters)
+            # A run of symbols is one piece, so only behind a letter or digit does the punctuation stand by itself.
+            last = unicodedata.normalize("NFC", letters[-1:]).lower()[-1:]
+            if letters not in self.memo or not last.isalnum():
+                small = letters.lower()
+                if not (small.isalpha() and "Σ" not in letters and unicodedata.is_normalized("NFC", letters)):
+                    rest.append(word)
+                    continue
+                spelled = small if small.isascii() else small.encode().decode("latin-1").translate(self.characters)
                 self.memo[letters] = self.packed([t.id for t in tokenize(spelled)])
-                self.memo[word] = self.memo[letters] + self.memo[word[len(letters):]]
-            elif word not in self.memo:
-                rest.append(word)
+            self.memo[word] = self.memo[letters] + self.memo[word[len(letters):]]
         self.memo.update(zip(rest, self.whole(rest), strict=True))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -109,13 +113,19 @@ class TextEncoder:
         texts = [t or "" for t in texts]
         if not self.words_apart:
             return [x + self.end for x in self.whole(texts)]
-        # The capital sigma is the one letter whose small form depends on its neighbours.
-        split = [(t if "Σ" in t else t.lower()).replace("\n", " ").split(" ") for t in texts]
+        small = [t.lower() for t in texts]
+        control = [any(c in t for c in self.control) for t in small]
+        whole = iter(self.whole([t for t, c in zip(texts, control, strict=True) if c]))
+        # Beyond ASCII small letters can depend on their neighbours, so those texts keep their case until each word is looked at.
+        split = [
+            None if c else (s if t.isascii() else t).replace("\n", " ").split(" ")
+            for t, s, c in zip(texts, small, control, strict=True)
+        ]
         out = []
         for i in range(0, len(split), 100):
             part = split[i : i + 100]
-            self.learn(set().union(*part))
-            out += [b"".join([self.memo[w] for w in words]) + self.end for words in part]
+            self.learn(set().union(*(words for words in part if words)))
+            out += [(next(whole) if words is None else b"".join([self.memo[w] for w in words])) + self.end for words in part]
         return out
 
 

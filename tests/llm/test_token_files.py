@@ -21,6 +21,14 @@ def test_words_apart_equal_whole_texts(vocabulary):
     assert apart.encode(ODD) == whole.encode(ODD)
 
 
+def test_words_apart_do_not_depend_on_earlier_texts(vocabulary):
+    # Made-up words that end in symbols or marks, control strings and their near misses.
+    bare = ["hello”", "—", "🙂", "हिन्दी", "x²", "½", "12", "<|endoftext", "É", "ΑΣ", "İ", "e\u0301", "don't"]
+    whole, apart = TextEncoder(vocabulary, 2, False), TextEncoder(vocabulary, 2, True)
+    for texts in (bare, [f"{w}{end}" for w in bare for end in (",", '"', "!?", "|>")], ["<|ENDOFTEXT|>", "a<|endoftext|>,"]):
+        assert apart.encode(texts) == whole.encode(texts)
+
+
 def frame(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, text string, start string").repartition(3)
 
