@@ -6,6 +6,10 @@ corpus is asked how strongly each term near a protected value reveals it: of all
 places where the term stands, the share next to that value is the probability of
 the value given the term, and its negative logarithm is how many bits remain
 unknown.  Terms that leave at most ``UNKNOWN_BITS`` are removed everywhere.
+
+Most words that stand beside a value once do so by chance.  How much of a count is
+chance is estimated from the whole corpus (absolute discounting): of all pairs of a
+term and a value, the more were seen only once, the less a single sighting counts.
 """
 
 from __future__ import annotations
@@ -35,8 +39,6 @@ NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 
 #: Words on either side of a value that can give it away.
 NEAR_WORDS = 5
-#: A term must stand near a value in so many different surroundings; fewer say nothing about the corpus.
-LEAST_CONTEXTS = 3
 UNKNOWN_BITS = 1.0
 PUNCTUATION = ".,;:!?()[]{}\"'`<>*|"
 SPAN = "struct<kind: string, start: int, end: int, value: string>"
@@ -91,25 +93,33 @@ def find_private_data(documents: DataFrame) -> DataFrame:
     found = materialise(found.select("doc_id", "digest", "base", around.alias("near")), "private-base")
     terms = revealing_terms(rows, found)
     own = found.select("doc_id", "digest", "base")
+    # Parts of a neighbouring number can be terms too, but are covered where they belong to it.
+    apart = F.expr("filter(terms, t -> NOT exists(base, s -> t.start < s.end AND s.start < t.end))")
     return own.join(terms, F.expr("doc_id <=> _doc AND digest = _digest"), "left").select(
-        "doc_id", "digest", "base", F.coalesce("terms", F.array().cast(f"array<{SPAN}>")).alias("terms")
+        "doc_id", "digest", "base", F.coalesce(apart, F.array().cast(f"array<{SPAN}>")).alias("terms")
     )
 
 
 def revealing_terms(rows: DataFrame, found: DataFrame) -> DataFrame:
     """Where terms stand that reveal a protected value: _doc, _digest and ``terms``, one row per document that has any."""
-    near = found.select(F.explode("near").alias("n")).select("n.entity", F.xxhash64("n.context").alias("context"), F.explode(F.split("n.context", " ")).alias("word"))
-    near = near.select("entity", "context", bare_word(F.col("word")).alias("term")).where(F.col("term").rlike(r"^\p{L}[\p{L}'-]+$"))
-    pairs = near.groupBy("entity", "term").agg(F.count("*").alias("together"), F.count_distinct("context").alias("contexts"))
-    pairs = materialise(pairs.where(F.col("contexts") >= LEAST_CONTEXTS), "private-pairs")
-    candidates = materialise(pairs.groupBy("term").agg(F.max("together").alias("together")), "private-terms")
+    near = found.select(F.explode("near").alias("n")).select("n.entity", F.explode(F.split("n.context", " ")).alias("word"))
+    near = near.select("entity", bare_word(F.col("word")).alias("term")).where(F.col("term").rlike(r"^[\p{L}\p{N}][\p{L}\p{M}\p{N}._'-]+$"))
+    pairs = materialise(near.groupBy("entity", "term").agg(F.count("*").alias("together")), "private-pairs")
+    once, twice = pairs.agg(F.count_if(F.col("together") == 1), F.count_if(F.col("together") == 2)).first()
+    chance = once / max(1, once + 2 * twice)
+    unknown = lambda together, anywhere: -F.log2((together - chance) / anywhere)
+    # A term stands at least as often anywhere as near one value, so those that fail here can't reveal any.
+    candidates = pairs.groupBy("term").agg(F.max("together").alias("together")).where(unknown(F.col("together"), F.col("together")) <= UNKNOWN_BITS)
+    candidates = materialise(candidates, "private-terms")
     words = rows.select(
         F.col("doc_id").alias("_doc"), F.col("digest").alias("_digest"),
         F.posexplode(F.split(F.col("text"), WHITE_SPACE)).alias("place", "word"),
     ).select("_doc", "_digest", "place", bare_word(F.col("word")).alias("term"))
     # Most candidates are common words, so they are counted first and only revealing terms are located.
     anywhere = words.join(candidates, "term").groupBy("term", "together").agg(F.count("*").alias("anywhere"))
-    revealing = materialise(anywhere.where(-F.log2(F.col("together") / F.col("anywhere")) <= UNKNOWN_BITS).select("term"), "private-revealing")
+    # A word between two places of one value was counted for both.
+    together = F.least("together", "anywhere")
+    revealing = materialise(anywhere.where(unknown(together, F.col("anywhere")) <= UNKNOWN_BITS).select("term"), "private-revealing")
     hits = words.join(revealing, "term").groupBy("_doc", "_digest").agg(F.array_sort(F.collect_set("place")).alias("places"))
     hits = materialise(hits, "private-places")
     # Words are parted by single characters, so a word starts behind all words before it and one character each.

@@ -64,7 +64,7 @@ def test_tables(spark, data_root):
 
 
 def test_revealing_terms(spark):
-    """A rare name that stands beside one address in several texts is removed everywhere; common words and copies are not."""
+    """A rare name that stands beside one address is removed everywhere, also if all its texts are copies; common words and single sightings are not."""
     texts = [f"word{i} talk to Zorblatt, at zb@example.org for more about{i} it" for i in range(4)]
     texts += ["they saw\tZorblatt. today", "talk to it for more"] + ["talk to it for more at"] * 9 + ["ask Quix at q@example.org now"] * 5
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -72,7 +72,15 @@ def test_revealing_terms(spark):
     clean = {r.doc_id: r.t for r in found.select("doc_id", private_data.redact(F.col("text"), F.concat("base", "terms")).alias("t")).collect()}
     assert clean[0] == "word0 talk to [term], at [email] for more about0 it"
     assert clean[4] == "they saw\t[term]. today" and clean[5] == texts[5]
-    assert clean[len(texts) - 1] == "ask Quix at [email] now"
+    assert clean[len(texts) - 1] == "[term] [term] at [email] [term]"
+
+
+def test_terms_with_digits_seen_twice(spark):
+    """Made-up user names and customer numbers reveal an address from the second sighting on."""
+    texts = [f"on{i} it came from kim_77 number 480213 by k@example.org then" for i in range(2)] + ["it came from then by number"] * 9 + ["is 480213 here"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [t.value for t in r.terms] for r in private_data.find_private_data(df).collect()}
+    assert found[0] == found[1] == ["kim_77", "480213"] and found[11] == ["480213"] and found[2] == []
 
 
 def test_empty_table(spark):
