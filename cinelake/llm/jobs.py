@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import contamination, mixing, pages, private_data, quality, repeats, simhash, token_files
+from cinelake.llm import centroids, contamination, language_model, mixing, pages, private_data, quality, repeats, simhash, token_files
 from cinelake.session import scratch_folder
 from cinelake.sources.tables import read_table
 
@@ -79,3 +79,26 @@ def passages_removed(spark: SparkSession, input_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Main text of every web page."""
     return pages.main_text(read_table(spark, input_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def text_likelihoods(spark: SparkSession, input_dir: str) -> DataFrame:
+    """log10 probability of every document under a language model of six sevenths of them, and under word counts alone."""
+    documents = read_table(spark, input_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = language_model.fit(documents.where(~held_out))
+    scores = language_model.score(documents, model)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
+
+
+def vector_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Cluster, squared distance and sums of distances of every vector of 64 components, in 16 clusters."""
+    found = centroids.cluster(read_table(spark, input_dir, "embeddings"), size=64, count=16, rounds=3)
+    sums = {r.cluster: r.inertia for r in found.members.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = found.digests()
+    by_cluster = lambda values, kind: F.get(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), F.col("cluster"))
+    return found.members.select(
+        "vec_id", "cluster", "distance", by_cluster([sums.get(k, 0) for k in range(len(digests))], "long").alias("cluster_inertia"),
+        F.lit(sum(sums.values())).cast("long").alias("inertia"), by_cluster(digests, "string").alias("centroid_sha256"),
+    )
