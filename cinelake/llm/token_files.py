@@ -58,6 +58,39 @@ def byte_characters() -> dict[int, int]:
     return {b: b for b in visible} | {b: 256 + i for i, b in enumerate(others)}
 
 
+class WordIds(dict):
+    """Packed ids of single words, found when a word is first looked up.
+
+    Letters go straight to the vocabulary's model, all else through the whole tokenizer.
+    Punctuation behind a letter or digit is a piece of its own; a run of other symbols is one piece with it.
+    """
+
+    PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
+
+    def __init__(self, encoder: TextEncoder) -> None:
+        self.encoder, self.tokenize, self.characters = encoder, encoder.tokenizer.model.tokenize, byte_characters()
+        self.packed = encoder.packed
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isalpha():
+            small = word.lower()
+            if small.isascii():
+                ids = self.packed([t.id for t in self.tokenize(small)])
+            elif small.isalpha() and "Σ" not in word and unicodedata.is_normalized("NFC", word):
+                ids = self.packed([t.id for t in self.tokenize(small.encode().decode("latin-1").translate(self.characters))])
+            else:
+                ids = self.encoder.whole([word])[0]
+        else:
+            letters = word.rstrip(self.PUNCTUATION)
+            last = letters[-1:]
+            if len(letters) < len(word) and (last if last.isascii() else unicodedata.normalize("NFC", last).lower()[-1:]).isalnum():
+                ids = self[letters] + self[word[len(letters) :]]
+            else:
+                ids = self.encoder.whole([word])[0]
+        self[word] = ids
+        return ids
+
+
 class TextEncoder:
     """Encodes texts to id arrays in packed bytes.
 
@@ -67,8 +100,6 @@ class TextEncoder:
     Texts that hold a control string of the vocabulary are encoded as a whole.
     """
 
-    PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
-
     def __init__(self, vocabulary: str, end_id: int | None, words_apart: bool) -> None:
         from tokenizers import Tokenizer
 
@@ -77,8 +108,7 @@ class TextEncoder:
         self.end = b"" if end_id is None else end_id.to_bytes(self.width, "little")
         self.words_apart = words_apart
         self.control = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.memo: dict[str, bytes] = {}
-        self.characters = byte_characters()
+        self.words = WordIds(self)
 
     def packed(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
@@ -86,47 +116,20 @@ class TextEncoder:
     def whole(self, texts: list[str]) -> list[bytes]:
         return [self.packed(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(self, words: set[str]) -> None:
-        """Remember the ids of new words: letters go straight to the vocabulary's model, all else through the whole tokenizer."""
-        if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
-        new = [w for w in words if w not in self.memo]
-        tails = [t for t in {w[len(w.rstrip(self.PUNCTUATION)):] for w in new} if t not in self.memo]
-        self.memo.update(zip(tails, self.whole(tails), strict=True))
-        tokenize, rest = self.tokenizer.model.tokenize, []
-        for word in new:
-            letters = word.rstrip(self.PUNCTUATION)
-            # A run of symbols is one piece, so only behind a letter or digit does the punctuation stand by itself.
-            last = unicodedata.normalize("NFC", letters[-1:]).lower()[-1:]
-            if letters not in self.memo or not last.isalnum():
-                small = letters.lower()
-                if not (small.isalpha() and "Σ" not in letters and unicodedata.is_normalized("NFC", letters)):
-                    rest.append(word)
-                    continue
-                spelled = small if small.isascii() else small.encode().decode("latin-1").translate(self.characters)
-                self.memo[letters] = self.packed([t.id for t in tokenize(spelled)])
-            self.memo[word] = self.memo[letters] + self.memo[word[len(letters):]]
-        self.memo.update(zip(rest, self.whole(rest), strict=True))
+    def by_word(self, text: str) -> bytes:
+        small = text.lower()
+        if any(c in small for c in self.control):
+            return self.whole([text])[0]
+        if len(self.words) > MEMO_WORDS:
+            self.words.clear()
+        # Beyond ASCII small letters can depend on their neighbours, so those texts keep their case until each word is looked at.
+        words = (small if text.isascii() else text).replace("\n", " ").split(" ")
+        return b"".join(map(self.words.__getitem__, words))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Packed ids of each text, null as the empty text, with the end id."""
         texts = [t or "" for t in texts]
-        if not self.words_apart:
-            return [x + self.end for x in self.whole(texts)]
-        small = [t.lower() for t in texts]
-        control = [any(c in t for c in self.control) for t in small]
-        whole = iter(self.whole([t for t, c in zip(texts, control, strict=True) if c]))
-        # Beyond ASCII small letters can depend on their neighbours, so those texts keep their case until each word is looked at.
-        split = [
-            None if c else (s if t.isascii() else t).replace("\n", " ").split(" ")
-            for t, s, c in zip(texts, small, control, strict=True)
-        ]
-        out = []
-        for i in range(0, len(split), 100):
-            part = split[i : i + 100]
-            self.learn(set().union(*(words for words in part if words)))
-            out += [(next(whole) if words is None else b"".join([self.memo[w] for w in words])) + self.end for words in part]
-        return out
+        return [ids + self.end for ids in (map(self.by_word, texts) if self.words_apart else self.whole(texts))]
 
 
 def train_dictionary(samples: list[bytes]) -> bytes:
