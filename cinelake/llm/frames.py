@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.sources.lake import materialise
 
-__all__ = ["WHITE_SPACE", "bounded_sample", "free_name", "let", "materialise"]
+__all__ = ["WHITE_SPACE", "bounded_sample", "free_name", "let", "materialise", "slices"]
 
 #: The white space that separates words, as a regular expression class.
 WHITE_SPACE = r"[\x20\x09-\x0D]"
@@ -23,6 +24,13 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few long texts are Python objects at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body uses it."""
     return F.element_at(F.transform(F.array(value), body), 1)

@@ -25,12 +25,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.llm.frames import slices
 from cinelake.llm.shingles import BASE, WORD_BASE, mix
 from cinelake.llm.token_files import open_folder
 from cinelake.session import scratch_folder
 
 #: Texts are counted in pieces of about this many bytes, and a task remembers so many words at once.
-PIECE_BYTES, MEMO_WORDS = 32 << 20, 1_000_000
+PIECE_BYTES, MEMO_WORDS = 16 << 20, 500_000
 START, END = 0, 1
 FILES = "shard int, file string, total long, n long, n1 long, n2 long, n3 long, n4 long"
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -80,7 +81,7 @@ class Pairs:
 def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, Pairs]]:
     """Ids and word pairs of some texts at a time; the columns are id and text as bytes."""
     words, ids, texts, size = WordIds(), [], [], 0
-    for batch in batches:
+    for batch in slices(batches):
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             data = text.as_py() or b""
             ids.append(doc_id)

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.frames import materialise
+from cinelake.llm.frames import materialise, slices
 from cinelake.llm.shingles import BASE, byte_values, mix, powers
 
 #: Bytes of an anchor (less for short matches) and of text that is hashed at once.
@@ -90,7 +90,7 @@ def pieces_of(data: bytes, length: int) -> Iterator[tuple[int, bytes]]:
 
 def hash_cells(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             waiting, size = [], 0
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 for at, piece in pieces_of(row[3], length):
@@ -182,7 +182,7 @@ def cut_cells(length: int):
     """The bytes of the wanted cells of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             for row in batch.to_pylist():
                 found = [
                     {**w, "doc_id": row["doc_id"], "digest": row["digest"], "data": row["data"][w["at"] : w["at"] + w["n"] - 1 + length]}
@@ -251,7 +251,8 @@ def repeated_spans(
     )
     cells = materialise(rows.where(F.length("data") >= length).mapInArrow(hash_cells(length), CELLS), "repeat-cells")
     shared = cells.groupBy("anchor").agg(F.count("*").alias("_count")).where("_count > 1").select("anchor")
-    cells = materialise(cells.join(shared, "anchor"), "repeat-shared")
+    # Spark splits an anchor with very many cells only in a join of stored tables.
+    cells = materialise(cells.join(materialise(shared, "repeat-anchors"), "anchor"), "repeat-shared")
     place = F.struct("doc_id", "digest", "at")
     document = F.struct("doc_id", "digest")
     whole = F.count("*") > 1 if own_repeats else F.min(document) != F.max(document)
@@ -299,7 +300,7 @@ def merged_spans(spans: list[dict] | None) -> list[tuple[int, int]]:
 
 
 def remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         out = []
         for row in batch.to_pylist():
             spans, data = merged_spans(row["spans"]), row["data"]
