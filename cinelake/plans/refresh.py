@@ -21,13 +21,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake import schemas
 from cinelake.operators import trusted
 from cinelake.plans import artist, catalogue, landing, trusted_zone
 from cinelake.plans.selection import DEFAULT_ARTIST, DEFAULT_PERSON_ID, Selection
 from cinelake.session import lake_for
 from cinelake.sources import tables
-from cinelake.sources.lake import Lake, materialise, run_concurrently
+from cinelake.sources.lake import Lake, materialise
 
 DEFAULT_LANDING_DATE = dt.date(2023, 11, 17)
 
@@ -65,20 +64,13 @@ def landing_date_run(spark: SparkSession, input_dir: str, day: dt.date = DEFAULT
     """Whole run for the responses that landed on ``day``: raw, trusted and a refined catalogue of that day.
 
     Replaces the day's raw bodies and rejects, and its partition of trusted
-    ``api_movies``, ``api_genres_by_date`` and ``api_movie_genres_by_date``; other dates
+    ``api_movies`` and ``api_movie_genres``, from which ``api_genres`` follows; other dates
     stay as they are.  The refined tables combine the day's films with the whole
     export and have a folder of their own per day.  Returns the refined films.
     """
-    zones = trusted_zone.zones_lake(spark, input_dir)
-    run_concurrently([
-        lambda s=source: landing.land_responses_of_date(spark, input_dir, s, day) for source in schemas.RESPONSE_SOURCES
-    ])
+    landing.land_responses(spark, input_dir, day)
     details = tables.detail_responses(spark, input_dir).where(F.col("ingest_date") == F.lit(day))
     released = materialise(trusted.released_rows(details), "released")
-    run_concurrently([
-        lambda: zones.write_date(trusted.api_movies(released), "trusted", "api_movies", day),
-        lambda: zones.write_date(trusted.api_genre_dim(released), "trusted", "api_genres_by_date", day),
-        lambda: zones.write_date(trusted.api_genre_bridge(released), "trusted", "api_movie_genres_by_date", day),
-    ])
+    trusted_zone.write_api_tables(trusted_zone.zones_lake(spark, input_dir), released, [day])
     lake = Lake(spark, lake_for(spark, input_dir, f"catalogue-{day.isoformat()}"))
     return catalogue.write_refined(Selection(parsed=released, export_rows=tables.film_export(spark, input_dir)), lake)

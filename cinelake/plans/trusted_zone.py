@@ -18,9 +18,9 @@ from cinelake.operators.credits import cast_ids
 from cinelake.plans import artist as artist_jobs
 from cinelake.plans import landing
 from cinelake.plans.selection import DEFAULT_ARTIST, DEFAULT_PERSON_ID
-from cinelake.session import checkpoint_root, lake_for
+from cinelake.session import lake_for
 from cinelake.sources import responses, tables
-from cinelake.sources.lake import Lake, row_counts, run_concurrently
+from cinelake.sources.lake import Lake, materialise, row_counts, run_concurrently
 
 
 def zones_lake(spark: SparkSession, input_dir: str) -> Lake:
@@ -101,34 +101,49 @@ def api_genre_bridge(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def api_details_to_trusted(spark: SparkSession, input_dir: str, from_raw: bool = False) -> DataFrame:
-    """Trusted API tables: api_movies by ingest date, api_genres and api_movie_genres.
+    """Trusted API tables: api_movies and api_movie_genres by ingest date, and api_genres.
 
     Documents come from the recorded responses (bad JSON bodies are rejected rows,
     never errors) or, with ``from_raw``, from the JSON Lines that
-    ``land_api_responses_raw`` landed per date.  The kept rows are parsed once and
-    checkpointed, and the three tables are derived from that copy.  Rerunning
-    replaces only the ingest dates present in the input.
+    ``land_api_responses_raw`` landed per date.  Every ingest date in the input is replaced, also
+    where none of its films is kept any more; dates that the input lacks stay.
     """
-    lake = zones_lake(spark, input_dir)
+    responses_in = tables.detail_responses(spark, input_dir)
     if from_raw:
         docs = trusted.landed_documents(landing.read_landed_bodies(spark, input_dir, "details"))
-        released = trusted.keep_released(docs).drop("movie_id")
+        released = trusted.keep_released(docs)
     else:
-        released = trusted.released_rows(tables.detail_responses(spark, input_dir)).drop("movie_id")
-    checkpoint_root(spark)
-    released = released.checkpoint(eager=True)
+        released = trusted.released_rows(responses_in)
+    days = [r[0] for r in responses_in.select("ingest_date").distinct().collect()]
+    return write_api_tables(zones_lake(spark, input_dir), materialise(released.drop("movie_id"), "released"), days)
+
+
+def write_api_tables(lake: Lake, released: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Replace the snapshots of ``days`` in the trusted API tables; returns all API films.
+
+    Genre names are kept by date too, so that ``api_genres`` can follow any replaced date.
+    """
+    genres = released.select("ingest_date", F.explode("genres").alias("genre"), "imdb_id")
+    pairs = genres.select("ingest_date", F.col("genre.id").alias("genero_id"), F.col("genre.name").alias("genero_name")).distinct()
+    bridge = genres.select("imdb_id", F.col("genre.id").alias("id"), "ingest_date")
+    replaces = [(d,) for d in days]
     run_concurrently([
-        lambda: lake.write(trusted.api_movies(released), "trusted", "api_movies", partition_by=["ingest_date"]),
-        lambda: lake.write(trusted.api_genre_dim(released), "trusted", "api_genres"),
-        lambda: lake.write(trusted.api_genre_bridge(released), "trusted", "api_movie_genres"),
+        lambda: lake.write(trusted.api_movies(released), "trusted", "api_movies", ["ingest_date"], replaces),
+        lambda: lake.write(bridge, "trusted", "api_movie_genres", ["ingest_date"], replaces),
+        lambda: lake.write(pairs, "trusted", "api_genres_by_date", ["ingest_date"], replaces),
     ])
+    write_api_genres(lake)
     return read_api_movies(lake)
 
 
+def write_api_genres(lake: Lake) -> DataFrame:
+    """Trusted ``api_genres``: the distinct id and name pairs of all dates."""
+    return lake.write(lake.read("trusted", "api_genres_by_date").drop("ingest_date").distinct(), "trusted", "api_genres")
+
+
 def read_api_movies(lake: Lake) -> DataFrame:
     """Trusted API films with ``ingest_date`` typed as a date."""
-    df = lake.read("trusted", "api_movies")
-    return df.select(*schemas.API_MOVIE_COLUMNS, F.col("ingest_date").cast("date").alias("ingest_date"))
+    return lake.read("trusted", "api_movies").select(*schemas.API_MOVIE_COLUMNS, "ingest_date")
 
 
 def quarantine_bad_csv_rows(spark: SparkSession, input_dir: str) -> DataFrame:

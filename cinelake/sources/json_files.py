@@ -10,11 +10,6 @@ from cinelake.functions.documents import only_texts, untyped_texts
 from cinelake.functions.paths import date_from_path
 
 
-def write_json_lines(bodies: DataFrame, path: str, column: str = "body") -> None:
-    """One document per line, text unchanged; replaces the folder ``path``."""
-    bodies.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
-
-
 def read_documents(spark: SparkSession, paths: list[str] | str, schema: T.StructType, json_array: bool) -> DataFrame:
     """Documents from JSON Lines (splittable) or from indented JSON array files.
 

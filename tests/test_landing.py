@@ -73,3 +73,49 @@ def test_trusted_tables_from_raw_zone_equal_direct(spark, data_root):
     from_raw = normalise(trusted_zone.api_details_to_trusted(spark, folder, from_raw=True).collect())
     from_responses = normalise(trusted_zone.api_details_to_trusted(spark, folder).collect())
     assert from_raw == from_responses
+
+
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_path):
+    """Made-up fields with line breaks and escape characters survive in a file that splits."""
+    from cinelake.sources.delimited import read_delimited, write_delimited
+
+    texts = ["a\nb", "\x1b", "\x1bn", "\x1b\n\r\n\x1be", "\\N", "\\n", None, "", '"\n"', "x" * 200]
+    rows = [(str(i), texts[i % len(texts)]) for i in range(3000)]
+    frame = spark.createDataFrame(rows, "id string, text string").coalesce(1)
+    write_delimited(frame, str(tmp_path / "one"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+        back = read_delimited(spark, str(tmp_path / "one"), ["id", "text"])
+        assert len(back.inputFiles()) == 1 and back.rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, back.collect()), key=lambda r: int(r[0])) == rows
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_replaced_inputs_leave_no_old_rows(spark, tmp_path):
+    """A film whose request is answered otherwise later is gone from every zone; all rows are made up."""
+    from cinelake.plans import trusted_zone
+    from cinelake.plans.refresh import landing_date_run
+    from inputs import response, write_input
+
+    film = lambda i, **more: {"id": i, "imdb_id": f"tt{i}", "status": "Released", "original_title": f"f{i}", "genres": [{"id": i, "name": f"g{i}"}]} | more
+    folder, first, second = str(tmp_path / "drop"), dt.date(2023, 11, 1), dt.date(2023, 11, 2)
+    write_input(spark, folder, films=[export_row(id="tt1", numeroVotos="many")], details=[
+        response(1, film(1), day="2023-11-01"), response(2, film(2), day="2023-11-02"), response(3, None, 429, day="2023-11-02")])
+    lake = trusted_zone.zones_lake(spark, folder)
+    landing.land_api_responses_raw(spark, folder)
+    assert trusted_zone.quarantine_bad_csv_rows(spark, folder).count() == 1
+    assert trusted_zone.api_details_to_trusted(spark, folder).count() == 2
+    assert lake.read("raw", "api_rejects").count() == 1
+    write_input(spark, folder, films=[export_row(id="tt1", numeroVotos="5")], details=[
+        response(1, {"status_code": 34}, 404, day="2023-11-01"), response(3, film(3), day="2023-11-02")])
+    landing.land_api_responses_raw(spark, folder)
+    assert trusted_zone.quarantine_bad_csv_rows(spark, folder).count() == 0
+    assert [r.imdb_id for r in trusted_zone.api_details_to_trusted(spark, folder).collect()] == ["tt3"]
+    assert [(r.key, r.ingest_date) for r in lake.read("raw", "api_rejects").collect()] == [(1, first)]
+    assert [r.ingest_date for r in landing.read_landed_bodies(spark, folder, "details").collect()] == [second]
+    write_input(spark, folder, details=[response(3, film(3, status="Planned"), day="2023-11-02")])
+    landing_date_run(spark, folder, second)
+    for table in ("api_movies", "api_genres", "api_movie_genres"):
+        assert lake.read("trusted", table).count() == 0, table
