@@ -136,17 +136,14 @@ def upsert_refined_movies(spark: SparkSession, input_dir: str, root: str | None
     """Merge the detail responses into the refined film table at ``root``, one landing date at a time.
 
     Each date is one commit, so a run that stops keeps the dates it has merged and
-    the next run goes on behind them.  Without ``root`` a new table is started.
+    the next run goes on behind them; only documents of dates not merged yet are parsed.  Without ``root`` a new table is started.
     Returns the final table.
     """
     root = root or scratch_folder(spark, "refined-upsert")
     # Landing dates come from the response table's date column, without parsing a body.
     landed = [r[0] for r in tables.detail_responses(spark, input_dir).select("ingest_date").distinct().collect()]
-    merged = set(upsert.current_version(spark, root)[2])
-    released = catalogue_selection(spark, input_dir, share=True).released
-    for day in sorted(d for d in landed if d not in merged):
-        upsert.merge_dates(spark, released, root, [day])
-    return upsert.final_table(upsert.merge_dates(spark, released, root, []))
+    merged = set(upsert.merged_dates(spark, root))
+    return upsert.merge_dates(spark, catalogue_selection(spark, input_dir).released, root, [d for d in landed if d not in merged])
 
 
 def source_rating_comparison(spark: SparkSession, input_dir: str) -> DataFrame:

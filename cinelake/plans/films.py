@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,13 +14,12 @@ from cinelake.functions.genres import genre_tokens
 from cinelake.operators.quality import UNKNOWN
 from cinelake.operators.refined import keep_one_per_film
 from cinelake.operators.trusted import api_documents
-from cinelake.plans import upsert
 from cinelake.plans.catalogue import catalogue_lake
 from cinelake.plans.selection import catalogue_selection
 from cinelake.plans.trusted_zone import zones_lake
 from cinelake.session import scratch_folder
 from cinelake.sources import tables
-from cinelake.sources.lake import materialise
+from cinelake.sources.lake import Lake, materialise
 from cinelake.sources.responses import latest_accepted
 
 
@@ -145,14 +146,19 @@ def film_version_history(spark: SparkSession, input_dir: str, root: str | None =
     """
     root = root or scratch_folder(spark, "film-history")
     landed = {r[0] for r in tables.detail_responses(spark, input_dir).select("ingest_date").distinct().collect()}
-    _, folder, merged = upsert.current_version(spark, root)
-    new = sorted(landed - set(merged))
-    if folder and not new:
-        return spark.read.parquet(folder)
+    lake = Lake(spark, root)
+    state = lake.manifest("refined", "film_versions")
+    merged = set(map(dt.date.fromisoformat, state.facts["dates"])) if state else set()
+    new = sorted(landed - merged)
+    if state and not new:
+        return lake.read("refined", "film_versions")
     released = catalogue_selection(spark, input_dir).released
-    if folder and new[0] > max(merged):
-        history = spark.read.parquet(folder).select("imdb_id", "valid_from", *VERSION_VALUES)
+    if merged and new[0] > max(merged):
+        history = lake.read("refined", "film_versions").select("imdb_id", "valid_from", *VERSION_VALUES)
         observed = history.unionByName(observations(released.where(F.col("ingest_date").isin(new))))
     else:
         observed = observations(released)
-    return upsert.commit(spark, root, versions(observed), new)
+    history = versions(observed)
+    staged, dates = lake.stage(history, "refined", "film_versions", ["is_current"]), [d.isoformat() for d in sorted(merged | landed)]
+    lake.publish(staged, history.schema, ["is_current"], "refined", "film_versions", facts={"dates": dates})
+    return lake.read("refined", "film_versions")

@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators import trusted
-from cinelake.plans import artist, catalogue, landing, trusted_zone
+from cinelake.plans import artist, catalogue, landing, trusted_zone, upsert
 from cinelake.plans.selection import DEFAULT_ARTIST, DEFAULT_PERSON_ID, Selection
-from cinelake.session import lake_for
+from cinelake.session import lake_for, scratch_folder
 from cinelake.sources import tables
 from cinelake.sources.lake import Lake, materialise
 
@@ -60,6 +60,30 @@ def refresh_lake(
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 
+def withdraw_date(spark: SparkSession, input_dir: str, root: str, day: dt.date) -> DataFrame:
+    """Take the film details of one landing date out of the lake and out of the refined film table at ``root``; returns that table.
+
+    The raw bodies move aside, the trusted API tables lose the date's partitions, and films that it supplied
+    return to the row of their next latest date.  A date that never landed changes nothing.
+    """
+    lake = trusted_zone.zones_lake(spark, input_dir)
+    landing.put_in_place(spark, lake, "api/details", day, None)
+    lake.drop("raw", "api_rejects", [("details", day)])
+    for table in ("api_movies", "api_movie_genres", "api_genres_by_date"):
+        lake.drop("trusted", table, [(day,)])
+    trusted_zone.write_api_genres(lake)
+    return upsert.withdraw_date(spark, root, day)
+
+
+def withdraw_landing_date(spark: SparkSession, input_dir: str, day: dt.date = DEFAULT_LANDING_DATE, root: str | None = None) -> DataFrame:
+    """Bring the lake and the refined film table at ``root`` (default: a new one) up to date, then withdraw one landing date."""
+    root = root or scratch_folder(spark, "refined-upsert")
+    landing.land_api_responses_raw(spark, input_dir)
+    trusted_zone.api_details_to_trusted(spark, input_dir)
+    catalogue.upsert_refined_movies(spark, input_dir, root)
+    return withdraw_date(spark, input_dir, root, day)
+
+
 def landing_date_run(spark: SparkSession, input_dir: str, day: dt.date = DEFAULT_LANDING_DATE) -> DataFrame:
     """Whole run for the responses that landed on ``day``: raw, trusted and a refined catalogue of that day.
 

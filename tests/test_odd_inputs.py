@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from cinelake.functions.documents import is_json_object
-from cinelake.plans import artist, catalogue, landing, trusted_zone, upsert
+from cinelake.plans import artist, catalogue, landing, trusted_zone
+from cinelake.sources.lake import Lake
 from inputs import export_row, response, write_input
 
 
@@ -42,10 +43,11 @@ def test_each_landing_date_is_a_commit(spark, tmp_path):
     days = [response(i, film(i), day=f"2023-11-0{i}") for i in (1, 2, 3)]
     write_input(spark, folder, details=days[:2])
     catalogue.upsert_refined_movies(spark, folder, root)
-    assert upsert.current_version(spark, root)[0] == 2
+    commits = lambda: Lake(spark, root).manifest("refined", "film_deltas").number
+    assert commits() == 2
     write_input(spark, folder, details=days)
     assert catalogue.upsert_refined_movies(spark, folder, root).count() == 3
-    assert upsert.current_version(spark, root)[0] == 3
+    assert commits() == 3
 
 
 def test_an_empty_name_counts_as_a_name(spark, tmp_path):
