@@ -56,12 +56,12 @@ def _asc_nulls_last(c: str) -> list[Column]:
 
 
 def keep_one_per_film(rows: DataFrame, leading: list[Column] | None = None, extra: list[str] | None = None,
-                      per: list[str] | None = None) -> DataFrame:
+                      per: list[str] | None = None, totals: list[Column] | None = None) -> DataFrame:
     """Apply refined rules 1 and 2: one row per non-empty imdb_id, chosen by the rule order.
 
     ``leading`` sort keys, when given, come before the rule order, ``extra``
-    columns travel with the chosen row, and ``per`` adds grouping columns (one
-    row per film and, say, ingest date).  The choice is a ``min`` over a struct
+    columns travel with the chosen row, ``per`` adds grouping columns (one
+    row per film and, say, ingest date) and ``totals`` aggregates over all rows of the film.  The choice is a ``min`` over a struct
     whose leading fields encode the order, so it runs as an aggregate with a
     map-side partial step: a film with very many rows is reduced where the rows
     are, not gathered into one task.
@@ -72,15 +72,14 @@ def keep_one_per_film(rows: DataFrame, leading: list[Column] | None = None, extr
     payload = schemas.API_MOVIE_COLUMNS[1:] + list(extra or [])
     keys = ["imdb_id"] + list(per or [])
     keyed = rows.where(F.col("imdb_id").isNotNull() & (F.col("imdb_id") != "")).select(
-        *keys,
+        *(["*"] if totals else keys),
         F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)], *[F.col(c) for c in payload]).alias("row"),
     )
-    return keyed.groupBy(*keys).agg(F.min("row").alias("row")).select(
-        *keys, *[F.col(f"row.{c}").alias(c) for c in payload]
-    )
+    chosen = keyed.groupBy(*keys).agg(F.min("row").alias("row"), *(totals or []))
+    return chosen.select(*keys, *[F.col(f"row.{c}").alias(c) for c in payload], *chosen.columns[len(keys) + 1 :])
 
 
-def refined_rows(api_rows: DataFrame, export: DataFrame) -> DataFrame:
+def refined_rows(api_rows: DataFrame, export: DataFrame, n_rows: str | None = None) -> DataFrame:
     """Kept row per film of ``merge_sources(api_rows, missing_from_api(export, api_rows))``.
 
     Every film comes wholly from one side: export rows of a film the API has are
@@ -90,8 +89,11 @@ def refined_rows(api_rows: DataFrame, export: DataFrame) -> DataFrame:
     distinct film attributes (see :func:`export_film_attributes`); film attributes
     repeat on every credit row, and the reduction happens with a cheap hash
     aggregate before this sort-based choice.
+
+    Where ``n_rows`` names a column of ``export`` that says for how many export rows a row stands,
+    ``n_added`` has the number of export rows of each film that the API lacks, else 0.
     """
-    api = api_rows.select(*schemas.API_MOVIE_COLUMNS).withColumn("_source", F.lit(0))
+    api = api_rows.select(*schemas.API_MOVIE_COLUMNS).withColumn("_source", F.lit(0)).withColumn("_rows", F.lit(0))
     films = export.select(
         "imdb_id",
         "original_title",
@@ -101,8 +103,10 @@ def refined_rows(api_rows: DataFrame, export: DataFrame) -> DataFrame:
         F.col("vote_average").cast("double").alias("vote_average"),
         F.col("vote_count").cast("bigint").alias("vote_count"),
         F.lit(None).cast("string").alias("release_date"),
+        (F.col(n_rows) if n_rows else F.lit(0)).alias("_rows"),
     ).withColumn("_source", F.lit(1))
-    return keep_one_per_film(api.unionByName(films), leading=[F.col("_source")])
+    added = F.when(F.min("_source") == 1, F.sum("_rows")).otherwise(0).alias("n_added")
+    return keep_one_per_film(api.unionByName(films), leading=[F.col("_source")], totals=[added] if n_rows else None)
 
 
 def export_film_attributes(export_rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators import analyses
@@ -157,7 +157,8 @@ def artist_refined_build(
     ``movies``, ``movie_values``, ``genres`` and ``movie_genres`` under the
     performer's lake root, registers them in databases
     ``performer_trusted`` and ``refined``, and returns the refined films read back.  The reconciliation
-    count is stored as refined table ``reconciliation``.
+    count (export rows of films that the API lacks, as far as they have a key) is taken while the refined
+    rows are written, and stored as refined table ``reconciliation``.
     """
     s = artist_selection(spark, input_dir, person_id, artist, share=True)
     lake = artist_lake(spark, input_dir, person_id)
@@ -166,13 +167,11 @@ def artist_refined_build(
         lambda: lake.write(s.api_movies, "trusted", "api_movies", partition_by=["ingest_date"]),
     ])
     # The refined rows are computed once from the written trusted tables.
-    kept = lake.write(_kept_from_trusted(lake), "refined", "kept_rows")
-    missing = refine.missing_from_api(
-        refine.export_films(lake.read("trusted", "csv_movies")), lake.read("trusted", "api_movies")
-    )
-    status = missing.agg(F.count(F.lit(1)).alias("n_missing")).select(
-        "n_missing", (F.col("n_missing") == 0).alias("nothing_to_add")
-    )
+    added = Observation("rows added by the export")
+    rows = _kept_from_trusted(lake).observe(added, F.coalesce(F.sum("n_added"), F.lit(0)).alias("n_missing")).drop("n_added")
+    kept = lake.write(rows, "refined", "kept_rows")
+    n_missing = added.get["n_missing"]
+    status = spark.createDataFrame([(n_missing, n_missing == 0)], "n_missing long, nothing_to_add boolean")
     run_concurrently([
         lambda: lake.write(refine.refined_movies(kept), "refined", "movies"),
         lambda: lake.write(refine.refined_values(kept), "refined", "movie_values"),
@@ -191,4 +190,5 @@ def artist_refined_build(
 def _kept_from_trusted(lake: Lake) -> DataFrame:
     api = lake.read("trusted", "api_movies")
     export = refine.export_films(lake.read("trusted", "csv_movies"))
-    return refine.refined_rows(api, export.select("imdb_id", "original_title", "vote_average", "vote_count").distinct())
+    films = export.groupBy("imdb_id", "original_title", "vote_average", "vote_count").agg(F.count(F.lit(1)).alias("n_rows"))
+    return refine.refined_rows(api, films, n_rows="n_rows")

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from cinelake.operators import trusted
 from cinelake.plans import artist, catalogue, trusted_zone
 from cinelake.sources import tables
@@ -74,3 +76,11 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark, data_root):
     assert "partial_count" in plan_text(profile)
     sketch = catalogue.approx_distinct_artists_per_genre(spark, folder)
     assert "partial_hll_sketch_agg" in plan_text(sketch)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_the_build_counts_added_rows_as_it_writes(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    artist.artist_refined_build(spark, path, register=False)
+    stored = artist.artist_lake(spark, path).read("refined", "reconciliation")
+    assert stored.collect() == artist.reconciliation_status(spark, path).collect()
