@@ -5,7 +5,8 @@ So items are put into classes of similar size, and for each class a document is
 into overlapping windows little longer than the class's items.  An item that a
 document contains lies whole in one window, where it is a large enough share for
 MinHash to find it.  Candidates are then verified by exact containment: the share
-of the item's distinct shingles that the document has.
+of the item's distinct shingles that the document has.  Items shorter than a shingle are looked
+up among the document's runs of as many words.
 
 Items are the query set.  They are sent to the documents in blocks of bounded
 size, however many there are.
@@ -37,7 +38,12 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str | None]]) -> None:
         hashes, begin = shingle_hashes([t for _, t in items], SHINGLE_WORDS)
-        self.items = [(i, np.unique(hashes[a:b])) for (i, _), a, b in zip(items, begin, begin[1:], strict=False) if b > a]
+        n_words = np.diff(shingle_hashes([t for _, t in items], 1)[1])
+        self.items = [(i, np.unique(hashes[a:b])) for (i, _), a, b, n in zip(items, begin, begin[1:], n_words, strict=False) if n >= SHINGLE_WORDS]
+        self.short = {}  # by number of words: the hash of each item in order, and its id
+        for n in set(n_words.tolist()) & set(range(1, SHINGLE_WORDS)):
+            own = sorted((int(hashes[begin[k]]), items[k][0]) for k in np.flatnonzero(n_words == n))
+            self.short[n] = np.array([h for h, _ in own], np.uint64), [i for _, i in own]
         self.factors = powers(np.uint64(0xD6E8FEB86659FD93), HASHES + 1)[1:]
         classes = defaultdict(list)
         for k, (_, h) in enumerate(self.items):
@@ -50,6 +56,18 @@ class ItemIndex:
 
     def find(self, texts: list[str | None]) -> list[list[dict]]:
         """For each text the items that it contains, by id."""
+        found = self.find_long(texts)
+        for n, (known, ids) in self.short.items():
+            hashes, begin = shingle_hashes(texts, n)
+            # A text of fewer words than the item has is one shorter run, which no item of this length equals.
+            for k in range(len(texts)):
+                own = np.unique(hashes[begin[k] : begin[k + 1]])
+                hits = np.flatnonzero(np.isin(known, own))
+                found[k] = sorted([*found[k], *({"item_id": ids[h], "containment": 1.0} for h in hits)], key=lambda f: f["item_id"]) if len(hits) else found[k]
+        return found
+
+    def find_long(self, texts: list[str | None]) -> list[list[dict]]:
+        """As :meth:`find`, for items that have at least one whole shingle."""
         hashes, begin = shingle_hashes(texts, SHINGLE_WORDS)
         found: list[set[int]] = [set() for _ in texts]
         filled = np.flatnonzero(np.diff(begin))
@@ -81,7 +99,8 @@ class ItemIndex:
 def items_in(text: Column, items: DataFrame) -> Column:
     """Items (item_id, text) that a text contains, as an array of item_id and containment.
 
-    Null and wordless texts contain nothing, and such items are in no text.
+    Null and wordless texts contain nothing, and such items are in no text.  An item of fewer than
+    five words is in every text that has these words in a row.
     """
     items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text IS NOT NULL AND item_id IS NOT NULL")
     blocks = -(-items.count() // BLOCK_ITEMS) or 1

@@ -7,17 +7,18 @@ from cinelake.llm import contamination, jobs
 from cinelake.llm.shingles import shingle_hashes
 
 
-def shingles(text):
+def shingles(text, size=5):
     words = re.findall(r"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", (text or "").lower())
-    return [tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))] if words else []
+    return [tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))] if words else []
 
 
 def plain(documents, items):
     out = set()
-    sets = [(d, set(shingles(t))) for d, t in documents]
+    sets = {n: [(d, set(shingles(t, n))) for d, t in documents] for n in range(1, 6)}
     for i, text in items:
-        own = set(shingles(text))
-        out |= {(d, i, round(len(own & s) / len(own), 9)) for d, s in sets if own and i is not None and len(own & s) / len(own) >= 0.8}
+        own = set(shingles(text))  # an item of fewer than five words is one run of all its words
+        same = sets[len(min(own, default="x"))]
+        out |= {(d, i, round(len(own & s) / len(own), 9)) for d, s in same if own and i is not None and len(own & s) / len(own) >= 0.8}
     return out
 
 
@@ -53,3 +54,15 @@ def test_tables(spark, data_root):
         found = jobs.benchmark_leaks(spark, f"{data_root}/{folder}").collect()
         assert {(r.doc_id, r.item_id, round(r.containment, 9)) for r in found} == plain(read("documents"), read("benchmark"))
         assert found
+
+
+def test_items_shorter_than_a_shingle(spark):
+    """Made-up items of one to four words, alone, inside longer texts and with words between."""
+    items = [(1, "Tea"), (2, "green tea"), (3, "a green tea"), (4, "a, green tea pot!"), (5, "a green tea pot here"), (6, "!"), (7, "tea")]
+    texts = ["tea", "green tea", "see a green tea pot here now and then", "a green and a tea pot", "A GREEN TEA", "steam", "", None, "pot tea green"]
+    words = lambda t: "".join(c.lower() if c.isalnum() else " " for c in t or "").split()
+    inside = lambda i, t: any(words(t)[k : k + len(words(i))] == words(i) for k in range(len(words(t)))) and bool(words(i))
+    expected = {(d, i) for d, t in enumerate(texts) for i, item in items if inside(item, t)}
+    found = contamination.contaminated(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected and len(found) == len(expected)
