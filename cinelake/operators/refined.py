@@ -79,7 +79,7 @@ def keep_one_per_film(rows: DataFrame, leading: list[Column] | None = None, extr
     return chosen.select(*keys, *[F.col(f"row.{c}").alias(c) for c in payload], *chosen.columns[len(keys) + 1 :])
 
 
-def refined_rows(api_rows: DataFrame, export: DataFrame, n_rows: str | None = None) -> DataFrame:
+def refined_rows(api_rows: DataFrame, export: DataFrame, n_rows: str | None = None, per: list[str] | None = None) -> DataFrame:
     """Kept row per film of ``merge_sources(api_rows, missing_from_api(export, api_rows))``.
 
     Every film comes wholly from one side: export rows of a film the API has are
@@ -91,10 +91,13 @@ def refined_rows(api_rows: DataFrame, export: DataFrame, n_rows: str | None = No
     aggregate before this sort-based choice.
 
     Where ``n_rows`` names a column of ``export`` that says for how many export rows a row stands,
-    ``n_added`` has the number of export rows of each film that the API lacks, else 0.
+    ``n_added`` has the number of export rows of each film that the API lacks, else 0.  Columns ``per``
+    of both sides (a person, say) make every combination of them a model of its own.
     """
-    api = api_rows.select(*schemas.API_MOVIE_COLUMNS).withColumn("_source", F.lit(0)).withColumn("_rows", F.lit(0))
+    per = per or []
+    api = api_rows.select(*per, *schemas.API_MOVIE_COLUMNS).withColumn("_source", F.lit(0)).withColumn("_rows", F.lit(0))
     films = export.select(
+        *per,
         "imdb_id",
         "original_title",
         F.lit(None).cast("bigint").alias("budget"),
@@ -106,20 +109,23 @@ def refined_rows(api_rows: DataFrame, export: DataFrame, n_rows: str | None = No
         (F.col(n_rows) if n_rows else F.lit(0)).alias("_rows"),
     ).withColumn("_source", F.lit(1))
     added = F.when(F.min("_source") == 1, F.sum("_rows")).otherwise(0).alias("n_added")
-    return keep_one_per_film(api.unionByName(films), leading=[F.col("_source")], totals=[added] if n_rows else None)
+    return keep_one_per_film(api.unionByName(films), leading=[F.col("_source")], per=per, totals=[added] if n_rows else None)
 
 
-def export_film_attributes(export_rows: DataFrame) -> DataFrame:
+def export_film_attributes(export_rows: DataFrame, per: list[str] | None = None) -> DataFrame:
     """Distinct film attributes of raw export rows, typed: imdb_id, original_title, vote_average, vote_count.
 
     The raw text is de-duplicated first (a hash aggregate with a map-side partial
     step), so the casts run once per distinct value set rather than once per credit.
+    Columns ``per`` are kept beside them.
     """
+    per = per or []
     title = next(c for c in ("tituloPincipal", "tituloPrincipal") if c in export_rows.columns)
     distinct = export_rows.select(
-        F.col("id").alias("imdb_id"), F.col(title).alias("original_title"), "notaMedia", "numeroVotos"
+        *per, F.col("id").alias("imdb_id"), F.col(title).alias("original_title"), "notaMedia", "numeroVotos"
     ).distinct()
     return distinct.select(
+        *per,
         "imdb_id",
         "original_title",
         csv_double("notaMedia").alias("vote_average"),

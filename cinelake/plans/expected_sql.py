@@ -452,6 +452,71 @@ SELECT f.imdb_id, f.ingest_date AS first_ingest_date, l.ingest_date AS last_inge
 FROM ranked f JOIN ranked l ON l.imdb_id = f.imdb_id AND l.last_rank = 1
 WHERE f.first_rank = 1 AND f.n_dates >= 2"""
 
+SIMILAR_FILMS_SQL = """WITH
+credits AS (SELECT DISTINCT id, nomeArtista AS name FROM film_credits_csv WHERE nomeArtista IS NOT NULL),
+sizes AS (SELECT id, count(*) AS size FROM credits GROUP BY id),
+pairs AS (
+  SELECT a.id, b.id AS similar_id, count(*) AS n_shared
+  FROM credits a JOIN credits b ON a.name = b.name AND a.id <> b.id GROUP BY 1, 2)
+SELECT p.id, CAST(row_number() OVER best AS INTEGER) AS rank, similar_id, n_shared, n_shared / (x.size + y.size - n_shared) AS likeness
+FROM pairs p JOIN sizes x ON x.id = p.id JOIN sizes y ON y.id = p.similar_id
+WINDOW best AS (PARTITION BY p.id ORDER BY n_shared / (x.size + y.size - n_shared) DESC, similar_id)
+QUALIFY row_number() OVER best <= 10"""
+
+EXPLAIN_MISSING_FILMS_SQL = f"""WITH {DETAIL_CTES},
+{CAST_CTES},
+credited AS (SELECT e.id AS movie_id, count(DISTINCT person_id) AS n_persons FROM cast_ids GROUP BY 1),
+pages AS (SELECT body, {REASON} AS reason FROM top_rated_responses),
+listed AS (
+  SELECT DISTINCT unnest(from_json(json_extract(body, '$.results'), '[{{"id": "BIGINT"}}]')).id AS movie_id FROM pages WHERE reason = 'ok'),
+requested AS (SELECT DISTINCT movie_id FROM det),
+ids AS (SELECT movie_id FROM credited UNION SELECT movie_id FROM listed UNION SELECT movie_id FROM requested),
+keys AS (SELECT imdb_id FROM rel UNION SELECT id FROM film_credits_csv)
+SELECT movie_id,
+       CASE WHEN movie_id NOT IN (FROM requested) THEN 'never_requested'
+            WHEN movie_id NOT IN (SELECT movie_id FROM acc) THEN 'never_accepted'
+            WHEN movie_id NOT IN (SELECT movie_id FROM doc WHERE status = 'Released') THEN 'not_released'
+            WHEN movie_id NOT IN (SELECT movie_id FROM rel WHERE imdb_id <> '') THEN 'no_imdb_id'
+            ELSE 'refined' END AS outcome,
+       coalesce(n_persons, 0) AS n_persons,
+       movie_id IN (SELECT movie_id FROM listed WHERE movie_id IS NOT NULL) AS listed,
+       movie_id IN (SELECT movie_id FROM doc WHERE imdb_id <> '' AND imdb_id IN (SELECT imdb_id FROM keys WHERE imdb_id IS NOT NULL)) AS in_catalogue
+FROM ids LEFT JOIN credited USING (movie_id) WHERE movie_id IS NOT NULL"""
+
+
+def _complete_film_records() -> str:
+    """For each column the newest known document value, else the most frequent export value."""
+    text = lambda c: f"CASE WHEN {c} NOT IN ('', '\\N') THEN {c} END"
+    columns = {  # column: value in a document, value in an export row, type
+        "original_title": (text("original_title"), text("tituloPincipal"), "VARCHAR"),
+        "release_year": (f"year({parse_date('release_date')})", csv_int("anoLancamento"), "INTEGER"),
+        "runtime": (_big("$.runtime"), csv_int("tempoMinutos"), "BIGINT"),
+        "vote_average": ("vote_average", csv_double("notaMedia"), "DOUBLE"),
+        "vote_count": ("vote_count", csv_int("numeroVotos"), "BIGINT"),
+        "budget": ("nullif(budget, 0)", "NULL", "BIGINT"),
+        "revenue": ("nullif(revenue, 0)", "NULL", "BIGINT"),
+    }
+    ctes, joins, values, older, export = [], [], [], [], []
+    for i, (column, (document, row, kind)) in enumerate(columns.items()):
+        ctes.append(f"""
+d{i} AS (SELECT imdb_id, v, place FROM (SELECT imdb_id, place, {document} AS v FROM placed) WHERE v IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY imdb_id ORDER BY place) = 1),
+e{i} AS (SELECT id AS imdb_id, v FROM (SELECT id, {row} AS v FROM film_credits_csv) WHERE v IS NOT NULL GROUP BY id, v
+         QUALIFY row_number() OVER (PARTITION BY id ORDER BY count(*) DESC, v) = 1)""")
+        joins.append(f"LEFT JOIN d{i} ON d{i}.imdb_id = f.imdb_id LEFT JOIN e{i} ON e{i}.imdb_id = f.imdb_id")
+        values.append(f"CAST(coalesce(d{i}.v, e{i}.v) AS {kind}) AS {column}")
+        older.append(f"CASE WHEN d{i}.place > 1 THEN '{column}' END")
+        export.append(f"CASE WHEN d{i}.v IS NULL AND e{i}.v IS NOT NULL THEN '{column}' END")
+    names = lambda cases: f"list_sort(list_filter([{', '.join(cases)}], lambda c: c IS NOT NULL))"
+    return f"""WITH {DETAIL_CTES},
+placed AS (SELECT *, dense_rank() OVER (PARTITION BY imdb_id ORDER BY fetched_at DESC, body DESC) AS place FROM rel WHERE imdb_id <> ''),
+films AS (SELECT imdb_id FROM placed UNION SELECT id FROM film_credits_csv WHERE id <> ''),{",".join(ctes)}
+SELECT f.imdb_id, {", ".join(values)}, {names(older)} AS from_older, {names(export)} AS from_export
+FROM films f {" ".join(joins)}"""
+
+
+COMPLETE_FILM_RECORDS_SQL = _complete_film_records()
+
 # Query name → expected-result SQL.
 EXPECTED_SQL = {
     "split_fetch_failures": SPLIT_FETCH_FAILURES_SQL,
@@ -510,4 +575,7 @@ EXPECTED_SQL = {
     "performer_timeline": PERFORMER_TIMELINE_SQL,
     "refetch_plan": REFETCH_PLAN_SQL,
     "refined_model_drift": REFINED_MODEL_DRIFT_SQL,
+    "similar_films": SIMILAR_FILMS_SQL,
+    "explain_missing_films": EXPLAIN_MISSING_FILMS_SQL,
+    "complete_film_records": COMPLETE_FILM_RECORDS_SQL,
 }
