@@ -74,6 +74,13 @@ def test_similar_casts_equal_all_pairs(spark, common_from, most_listed):
     assert {tuple(r) for r in similar.most_similar(credits, 4, common_from, most_listed).collect()} == expected
 
 
+def test_films_of_a_name_are_paired_across_tasks(spark, monkeypatch):
+    """Whatever share of a name's films one task pairs with the others, no pair is lost or counted twice."""
+    monkeypatch.setattr(similar, "BLOCK_FILMS", 3)
+    monkeypatch.setattr(similar, "TASK_PAIRS", 50)
+    test_similar_casts_equal_all_pairs(spark, 5, 2)
+
+
 def test_each_person_equals_a_run_of_their_own(spark, data_root):
     folder = os.path.join(data_root, "odd")
     movies = performers.refined_build_all_performers(spark, folder)
