@@ -14,6 +14,9 @@ UNKNOWN = "\\N"  # the export's marker for an unknown value
 
 CHECKED_FIELDS = ["notaMedia", "numeroVotos", "anoLancamento", "tempoMinutos"]
 
+#: Rows of the export that one task compares as a whole.
+TASK_ROWS = 750_000
+
 
 def cast_field(name: str) -> Column:
     """The export cast of a checked field: double for the rating, int otherwise."""
@@ -72,10 +75,16 @@ def with_reasons(export: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_rows(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Distinct rows occurring at least twice, with their number of copies (nulls equal nulls)."""
+def duplicate_rows(df: DataFrame, columns: list[str], task_rows: int = TASK_ROWS) -> DataFrame:
+    """Distinct rows occurring at least twice, with their number of copies (nulls equal nulls).
+
+    Whole rows are the keys, so a task holds all its different rows in memory.  They are
+    dealt out first, over as many tasks as keep each near ``task_rows``.
+    """
+    tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // task_rows))
     return (
-        df.groupBy(*columns)
+        df.select(*columns).repartition(tasks, *columns)
+        .groupBy(*columns)
         .agg(F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") > 1)
         .select(*columns, "n_copies")

@@ -3,7 +3,9 @@
 import unicodedata
 
 import pytest
+from pyspark.sql import functions as F
 
+from cinelake.operators import quality
 from cinelake.plans import audits, catalogue, trusted_zone
 from inputs import export_row, write_input
 
@@ -58,6 +60,13 @@ def test_duplicates_and_spellings(spark, folder):
     assert variants["strasse"][:2] == (2, 2)
 
 
+def test_copies_are_counted_in_as_many_tasks_as_the_rows_need(spark):
+    rows = spark.range(2_000).selectExpr("id % 900 AS a", "if(id % 900 < 3, null, 'x') AS b")
+    found = quality.duplicate_rows(rows, ["a", "b"], task_rows=50).withColumn("task", F.spark_partition_id()).collect()
+    assert {(r.a, r.b, r.n_copies) for r in found} == {(i, None if i < 3 else "x", 3 if i < 200 else 2) for i in range(900)}
+    assert len(found) == 900 and len({r.task for r in found}) == 40
+
+
 def test_genre_profile_and_sketch(spark, folder):
     profile = {(r.nomeArtista, r.genero): r.n_movies for r in catalogue.artist_genre_profile(spark, folder).collect()}
     assert profile[("José Ñandú", "Drama")] == 1 and profile[(" josé ñandú", " Drama")] == 1
