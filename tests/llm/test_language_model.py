@@ -1,6 +1,7 @@
 """The word-pair model against plain counting, and its probabilities against 1."""
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -83,3 +84,20 @@ def test_empty_tables(spark):
     assert lm.score(none, model).count() == 0
     only = lm.score(frame(spark, ["a b"]), model).first()
     assert (only.score, only.base_score, only.n_tokens, only.n_known) == (0, 0, 3, 0)
+
+
+def test_memory_of_a_piece_of_text():
+    """Looking up a piece of text takes little more than the arrays of its pairs, so that several tasks fit an executor."""
+    tokens, words = 400_000, 20_000
+    texts = [np.append(t, lm.END) for t in np.random.default_rng(1).integers(2, words, (100, tokens // 100), np.int32)]
+    none = [lm.HashArrays("/none", {}, 4, kind) for kind in (lm.PAIR, lm.WORD)]
+    model = lm.Model(*none, np.zeros(4), np.zeros(4), tokens=1, vocabulary=1, different_pairs=1, spared=1.0)
+    hashes = np.random.default_rng(2).integers(0, 1 << 63, words, np.uint64).tolist()
+    tracemalloc.start()
+    try:
+        pairs = lm.Pairs(texts, hashes)
+        sums = [pairs.sum_by_text(values) for values in model.logs(pairs)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(sums) == 3 and peak < 100 * tokens
