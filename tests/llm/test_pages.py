@@ -62,6 +62,18 @@ def test_copies_and_quotes_keep_their_text(spark):
     assert texts == expected
 
 
+def test_unmarked_notices_in_articles_are_removed(spark):
+    """Articles are compared too: a notice in each of them goes, a quoted passage and versions of one article stay."""
+    notice, quote = "Sign up for our weekly letter and get the best stories first of all", "This passage of some length stands in its own article and is quoted in another"
+    body = lambda i: " ".join(f"word{i}x{k}" for k in range(30))
+    page = lambda *blocks: "<nav>menu</nav><article>" + "".join(f"<p>{b}</p>" for b in blocks) + "</article>"
+    rows = [(i, f"https://a.example/{i}", page(body(i), notice, *[quote] * (i < 2), f"{notice} {i}", f"end {i}")) for i in range(5)]
+    rows += [(10 + i, f"https://b.example/{i}", page(body(10), f"version {i}")) for i in range(4)]
+    texts = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    expected = {i: "\n\n".join([body(i), *[quote] * (i < 2), f"{notice} {i}", f"end {i}"]) for i in range(5)}
+    assert texts == expected | {10 + i: f"{body(10)}\n\nversion {i}" for i in range(4)}
+
+
 def test_tables(spark, data_root):
     """Against a plain cut of the article in these pages, which holds only headings and paragraphs."""
     for folder in ("sf0.01", "odd"):
